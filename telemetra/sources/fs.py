@@ -53,3 +53,8 @@ def parent_and_name(path: str) -> tuple[str, str]:
     stripped = path.rstrip("/")
     cut = stripped.rfind("/")
     return stripped[:cut] or "/", stripped[cut + 1 :]
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)

@@ -42,8 +42,11 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     """Read an append-only Parquet table incrementally.
 
     Each consumer keeps its own offsets in its own checkpoint. A single Parquet
-    file is streamed through its folder with a name filter.
+    file is streamed through its folder with a name filter; a table that does
+    not exist yet is created empty, so a reader may start before its writer.
     """
+    if not fs.exists(spark, path):
+        fs.mkdirs(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -116,3 +119,15 @@ def write_version(df: DataFrame, root: str) -> int:
     nxt = (max(versions) + 1) if versions else 1
     df.write.mode("overwrite").parquet(f"{root}/{VERSION_PREFIX}{nxt:08d}")
     return nxt
+
+
+def append_batches_once(df: DataFrame, table_path: str, stream_name: str, batch_col: str = "batch_id") -> None:
+    """:func:`append_once` for many batches in one job: each batch value owns its folder.
+
+    Only the folders of the batches present in ``df`` are replaced, so writing
+    the same batches again leaves one copy of each.
+    """
+    from pyspark.sql import functions as F
+
+    out = df.withColumn("stream", F.lit(stream_name)).withColumnRenamed(batch_col, "batch_id")
+    overwrite_partitions(out, table_path, ["stream", "batch_id"])
