@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``<query>.sql`` file reads the input tables registered as views under
-their own names. The tests compare each query's result with its SQL.
+``_fleet_prefix.sql`` defines the shared steps (typed, classified, clean
+pings, latest positions) as common table expressions; each ``<query>.sql``
+continues it with its own final SELECT. The input tables are read as views
+under their own names. The tests compare each query's result with its SQL.
 """
 
 from __future__ import annotations
@@ -11,8 +13,10 @@ from importlib import resources
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL text, for every ``.sql`` file in this package."""
+    folder = resources.files(__package__)
+    prefix = folder.joinpath("_fleet_prefix.sql").read_text()
     out = {}
-    for entry in resources.files(__package__).iterdir():
+    for entry in folder.iterdir():
         if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[:-4]] = entry.read_text()
+            out[entry.name[:-4]] = prefix + "\n" + entry.read_text()
     return out

@@ -38,18 +38,23 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType, columns: li
     return df.select(*columns) if columns else df
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
+                 batched: bool = False) -> DataFrame:
     """Read an append-only Parquet table incrementally.
 
     Each consumer keeps its own offsets in its own checkpoint. A single Parquet
     file is streamed through its folder with a name filter; a table that does
     not exist yet is created empty, so a reader may start before its writer.
+    A table written with :func:`append_once` (``batched``) is listed
+    recursively, its batch folders not read as columns.
     """
     if not fs.exists(spark, path):
         fs.mkdirs(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if batched:
+        reader = reader.option("recursiveFileLookup", "true")
     if fs.is_file(spark, path):
         folder, name = fs.parent_and_name(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
