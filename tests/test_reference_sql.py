@@ -2,7 +2,7 @@
 
 import pytest
 
-from telemetra.plans import cleaning, dimension, monitoring, positions, windows
+from telemetra.plans import cleaning, dimension, jobs, monitoring, positions, windows
 from telemetra.plans.sql import reference_sql
 from tests.compare import diff, duck_rows
 
@@ -16,7 +16,14 @@ QUERIES = {
     **{n: getattr(windows, n) for n in ("region_lookup_default", "touched_window_bounds", "region_window_counts",
                                         "region_window_counts_multi_size", "window_summary", "recent_region_windows",
                                         "window_reconciliation")},
-    **{n: getattr(dimension, n) for n in ("truck_details_merge_counts", "truck_details_scd2")},
+    **{n: getattr(dimension, n) for n in ("truck_details_merge_counts", "truck_details_scd2",
+                                          "region_windows_as_of_dimension")},
+    **{n: getattr(positions, n) for n in ("merge_newer_positions", "position_merge_counts",
+                                          "positions_after_dimension_change")},
+    **{n: getattr(windows, n) for n in ("replace_window_range", "window_merge_counts")},
+    **{n: getattr(jobs, n) for n in ("write_silver_by_event_date", "clean_stream_replay_new_name",
+                                     "geofence_reflag_after_box_change", "active_window_size",
+                                     "active_window_series", "pings_by_region_local")},
     **{n: getattr(monitoring, n) for n in ("rejects_by_reason", "quarantine_rate", "quarantine_rate_by_ingest_hour",
                                            "ingest_lag_by_hour", "flow_reconciliation", "flow_reconciliation_by_file",
                                            "layer_row_counts", "validate_run_params")},
