@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from telemetra import schemas
+from telemetra.sources.tables import balanced
 
 RUN_PARAMS = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -33,20 +34,6 @@ def _read(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType)
     return spark.read.schema(plain).parquet(table_path(tables_dir, name))
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer input splits than cores.
-
-    A table stored as one file with few row groups scans as a handful of
-    tasks, leaving the per-row parsing on a few cores; a round-robin
-    repartition then pays one cheap shuffle to use them all. A table of many
-    files already has at least one split per core and is returned as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def raw_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced(_read(spark, tables_dir, "raw_pings", schemas.BRONZE_PINGS))
 

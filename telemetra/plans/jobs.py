@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from telemetra import schemas
 
 from telemetra.functions.geo import DEFAULT_BOX
 from telemetra.operators import reports
@@ -21,6 +24,8 @@ from telemetra.streaming.windows import read_windows, run_window_stream, run_wat
 from telemetra.plans import inputs
 
 CHANGED_BOX = "41.83 41.90 -87.70 -87.60"
+# Windows emitted by the watermarked aggregate: the stored columns without an update time.
+WATERMARKED_WINDOWS = T.StructType([f for f in schemas.GOLD_REGION_PINGS.fields if f.name != "updated_at"])
 
 
 def _layout(spark: SparkSession, name: str) -> FleetLayout:
@@ -131,9 +136,14 @@ def geofence_reflag_after_box_change(spark: SparkSession, tables_dir: str) -> Da
 
 
 def region_window_stream_watermarked(spark: SparkSession, tables_dir: str, lateness: str = "1 hour") -> DataFrame:
-    """Region windows kept as streaming state with a lateness watermark; late pings are dropped."""
+    """Region windows kept as streaming state with a lateness watermark; late pings are dropped.
+
+    Windows are appended once the watermark passes their end, so the newest
+    ones (within ``lateness`` of the latest ping) stay in state until more
+    pings arrive.
+    """
     layout = _layout(spark, "region_window_stream_watermarked")
     _clean(spark, tables_dir, layout)
     run_watermarked_window_stream(silver_stream(spark, layout.silver), inputs.truck_details(spark, tables_dir),
                                   layout.windows, layout.checkpoint("windows_watermarked"), 5, lateness)
-    return tables.scan_table(spark, layout.windows, read_windows(spark, layout.windows).drop("updated_at").schema)
+    return tables.scan_table(spark, layout.windows, WATERMARKED_WINDOWS)

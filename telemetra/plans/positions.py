@@ -35,8 +35,14 @@ def geofence_flag(spark: SparkSession, tables_dir: str, box: str = DEFAULT_BOX)
     return _flag(latest, parsed).select("truck_id", "latitude", "longitude", "in_geofence")
 
 
+def _clean_for_two_batches(spark: SparkSession, tables_dir: str):
+    """Clean pings read by both batches, computed once into the shared checkpoint folder."""
+    return layers.silver(spark, tables_dir).select(
+        "truck_id", "event_ts", "latitude", "longitude", "_ingested_at").checkpoint(eager=True)
+
+
 def _positions_by_batch(spark: SparkSession, tables_dir: str):
-    clean = layers.silver(spark, tables_dir)
+    clean = _clean_for_two_batches(spark, tables_dir)
     dim = inputs.truck_details(spark, tables_dir)
     early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)
     target = build_positions(clean.where(early), dim, DEFAULT_BOX)
@@ -94,7 +100,7 @@ def positions_after_dimension_change(spark: SparkSession, tables_dir: str) -> Da
     Only trucks whose latest ping arrives after the upsert carry the new
     attributes; silent trucks keep the ones stored with their position.
     """
-    clean = layers.silver(spark, tables_dir)
+    clean = _clean_for_two_batches(spark, tables_dir)
     dim1 = inputs.truck_details(spark, tables_dir)
     dim2 = merge_if_changed(dim1, inputs.truck_roster(spark, tables_dir), ["truck_id"], TRUCK_ATTRIBUTES)
     early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)

@@ -50,7 +50,8 @@ def region_window_counts_multi_size(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def _range_replacement(spark: SparkSession, tables_dir: str, minutes: int = 5):
-    clean = layers.silver(spark, tables_dir)
+    # Read three times (target, bounds, source): computed once into the shared checkpoint folder.
+    clean = layers.silver(spark, tables_dir).select("truck_id", "event_ts", "_ingested_at").checkpoint(eager=True)
     dim1 = inputs.truck_details(spark, tables_dir)
     dim2 = merge_if_changed(dim1, inputs.truck_roster(spark, tables_dir), ["truck_id"], TRUCK_ATTRIBUTES)
     early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)

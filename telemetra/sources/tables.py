@@ -136,3 +136,17 @@ def append_batches_once(df: DataFrame, table_path: str, stream_name: str, batch_
 
     out = df.withColumn("stream", F.lit(stream_name)).withColumnRenamed(batch_col, "batch_id")
     overwrite_partitions(out, table_path, ["stream", "batch_id"])
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    A table stored as one file with few row groups (or a micro-batch of a few
+    files) scans as a handful of tasks, leaving per-row parsing on a few
+    cores; a round-robin repartition then pays one cheap shuffle to use them
+    all. Input of many files already has a split per core and is returned as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -51,7 +51,7 @@ def insert_clean_batch(spark: SparkSession, valid: DataFrame, silver_path: str)
 def clean_batch(batch: DataFrame, batch_id: int, silver_path: str, quarantine_path: str, stream_name: str,
                 on_stage: StageCallback | None = None) -> None:
     spark = batch.sparkSession
-    classified = quality.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = quality.classify(tables.balanced(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = schemas.conform_to_schema(quality.rejected_rows(classified), schemas.QUARANTINE_PINGS)
         tables.append_once(rejects, quarantine_path, stream_name, batch_id)
