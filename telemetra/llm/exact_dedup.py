@@ -42,8 +42,7 @@ class DigestIndex:
         """
         groups = (docs.select(text_digest(text).alias("digest"), F.col(doc_id).cast("long").alias("id"))
                   .groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
-        known = self.spark.table(self.table).select("digest")
-        new = groups.join(known.hint("merge"), "digest", "left_anti")
+        new = self._unknown(groups, self.spark.table(self.table), F.col("group_size") > 0)
         (new.select("digest", F.lit(batch).alias("batch"), "keep_id", "group_size")
          .repartition(self.buckets, "digest").write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.location).saveAsTable(self.table))
@@ -68,7 +67,18 @@ class DigestIndex:
         Copies are combined before the shuffle, so a text with very many of
         them costs no more than another.
         """
-        earlier = self.spark.table(self.table).where(F.col("batch") != batch).select("digest")
+        earlier = self.spark.table(self.table).where(F.col("batch") != batch)
         rows = docs.select(text_digest(text).alias("digest"), F.struct(F.col(doc_id)).alias("rank"), F.struct("*").alias("row"))
         unique = rows.groupBy("digest").agg(F.max_by("row", "rank").alias("row"))
-        return unique.join(earlier.hint("merge"), "digest", "left_anti").select("row.*")
+        return self._unknown(unique, earlier, F.col("row").isNotNull()).select("row.*")
+
+    @staticmethod
+    def _unknown(groups: DataFrame, known: DataFrame, summed: Column) -> DataFrame:
+        """The groups whose digest isn't known.
+
+        ``summed`` is always true. As it needs a summed column, it keeps the
+        join above the sums, which would otherwise be made only after every
+        copy has been shuffled.
+        """
+        known = known.select(F.col("digest").alias("known")).hint("merge")
+        return groups.join(known, (F.col("digest") == F.col("known")) & summed, "left_anti")
