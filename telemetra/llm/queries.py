@@ -12,6 +12,7 @@ from telemetra.llm.exact_dedup import DigestIndex
 from telemetra.llm.language_id import detect_language, fit_language_model
 from telemetra.llm.mixing import plan_mix, share_out
 from telemetra.llm.packing import pack_documents
+from telemetra.llm.repeats import remove_repeats
 from telemetra.llm.simhash import near_duplicates
 from telemetra.session import new_work_dir
 
@@ -85,3 +86,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return pack_documents(_documents(spark, tables_dir), tokenizer_path(), SEQUENCE_LENGTH)
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 13 words or more that an earlier one has."""
+    found = remove_repeats(_documents(spark, tables_dir).select("doc_id", "text"), min_words=13)
+    return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
