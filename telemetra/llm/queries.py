@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.common import WORD, stored
 from telemetra.llm.exact_dedup import DigestIndex
+from telemetra.llm.html_text import example_pages, extract_main_text, fit_page_model
 from telemetra.llm.language_id import detect_language, fit_language_model
 from telemetra.llm.mixing import plan_mix, share_out
 from telemetra.llm.packing import pack_documents
+from telemetra.llm.pii import PATTERN_KINDS, find_personal_data, fit_personal_data, labelled_sentences
 from telemetra.llm.repeats import remove_repeats
 from telemetra.llm.simhash import near_duplicates
 from telemetra.session import new_work_dir
@@ -92,3 +94,25 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages of 13 words or more that an earlier one has."""
     found = remove_repeats(_documents(spark, tables_dir).select("doc_id", "text"), min_words=13)
     return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by pattern, and the places of all finds."""
+    model = fit_personal_data(labelled_sentences(spark))
+    found = find_personal_data(_documents(spark, tables_dir).select("doc_id", "text"), model)
+    by_pattern = F.filter("personal_data", lambda s: s["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(by_pattern, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page without what surrounds it."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    found = extract_main_text(pages, fit_page_model(example_pages(spark)))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
