@@ -20,6 +20,8 @@ from telemetra.llm.crf import Chains, fit_chains, viterbi
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 OUTSIDE = "-"
+#: Marks the labels of a span's second and later words.
+_MORE = "+"
 # The local part is found from the @ backwards, and numbers are taken whole, so that long runs of letters or digits cost no more than others.
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,6 +31,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _EDGE = " .,;:!?()[]\"'"
 _KEPT_WORDS = 200_000
+#: By how much each word of a find must be likelier to be one (as a log of odds), so that words unlike all labelled ones aren't.
+_CAUTION = 0.9
 
 #: Labelled sentences, {kind:text}; people and numbers are made up.
 LABELLED = """
@@ -75,6 +79,14 @@ Chapter 3. The King of the North. He was tall, dark and 40.
 Orders 1000-2000 cost $15.99 each; 10% off on Monday.
 AB12 is a part number and X99 another, 3704 0044 are lots.
 Es war einmal ein König. Der Mann, die Frau und das Kind.
+Red Red Red Red Red Red blue blue blue.
+Der Der Der Der Der mann. Und, Und, Und, Und, so.
+The The The The The the. Stone. Stone. Stone. Stone. Stone.
+Licensed under the GNU General Public License, version 3.
+Apache License, Version 2.0, January 2004, of the Apache Software Foundation.
+A Short History Of The Old City And Its Walls
+United States of America, European Union and Bank of England met.
+Les Les Les Les Les gens. El El El El El hombre.
 Monsieur le président est parti. Madame est servie.
 """
 
@@ -90,6 +102,8 @@ def labelled_sentences(spark: SparkSession) -> DataFrame:
                 spans.append((kind, len(text), len(text) + len(inside)))
                 text += inside
         rows.append((text, spans))
+    # Lists and stutters of capital words name nobody, however long they are.
+    rows += [(f"{word} " * 40 + after, []) for word in ("Stone", "Und", "Éeau.", "Nd,", "Is") for after in ("of it", "Der Wald.")]
     return spark.createDataFrame(rows, "text string, spans array<struct<kind:string,start:int,end:int>>")
 
 
@@ -118,7 +132,7 @@ def fit_personal_data(labelled: DataFrame, max_rows: int = 5000) -> Chains:
             around = _near(features, 0)
             around += _near(words[i - 1][2] if i else ["edge"], -1)
             around += _near(words[i + 1][2] if i + 1 < len(words) else ["edge"], 1)
-            kind = next((s["kind"] for s in row["spans"] or () if s["start"] < end and start < s["end"]), OUTSIDE)
+            kind = next((_MORE * (s["start"] < start) + s["kind"] for s in row["spans"] or () if s["start"] < end and start < s["end"]), OUTSIDE)
             example.append((around, kind))
         examples.append(example)
     # A word seen once says more about its sentence than about other texts.
@@ -190,6 +204,7 @@ class _Tagger:
         before, after = np.roll(known[number, 2], 1, axis=0), np.roll(known[number, 0], -1, axis=0)
         before[starts], after[stops] = self.edge
         scores = scores + before + after
+        scores[:, self.outside] += _CAUTION
         others = np.delete(scores, self.outside, axis=1).max(axis=1, initial=-np.inf)
         open_ = scores[:, self.outside] - others <= self.sure
         # Words between two that are surely outside are chains of their own.
@@ -211,24 +226,27 @@ class _Tagger:
         return [(i, labels[ends[i] - lengths[i]:ends[i]]) for i in np.unique(doc[labels != self.outside]).tolist()]
 
 
-def _word_spans(text: str, labels: np.ndarray, outside: int) -> list[tuple[int, int, int]]:
-    """Runs of words with one label, without the punctuation around them."""
-    spans: list[list[int]] = []
-    before = outside
+def _word_spans(text: str, labels: np.ndarray, names: tuple[str, ...]) -> list[tuple[int, str, int]]:
+    """(start, kind, end) of words labelled as a kind and the further words of that kind, without the punctuation around them."""
+    spans: list[list] = []
+    before = OUTSIDE
     for m, label in zip(re.finditer(r"\S+", text), labels.tolist()):
-        if label != outside:
-            if label == before:
+        name = names[label]
+        if name.startswith(_MORE):
+            if before.lstrip(_MORE) == name[1:]:
                 spans[-1][2] = m.end()
-            else:
-                spans.append([m.start(), label, m.end()])
-        before = label
+            else:  # further words without a first one are no find
+                name = OUTSIDE
+        elif name != OUTSIDE:
+            spans.append([m.start(), name, m.end()])
+        before = name
     trimmed = []
-    for start, label, end in spans:
+    for start, kind, end in spans:
         part = text[start:end]
         start += len(part) - len(part.lstrip(_EDGE))
         end -= len(part) - len(part.rstrip(_EDGE))
         if start < end:
-            trimmed.append((start, label, end))
+            trimmed.append((start, kind, end))
     return trimmed
 
 
@@ -241,7 +259,7 @@ def find_personal_data(docs: DataFrame, model: Chains, text: str = "text", outpu
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     taggers: list[_Tagger] = []
-    kinds = [*PATTERN_KINDS, *model.labels]
+    kinds = [*PATTERN_KINDS, *(k for k in model.labels if k not in PATTERN_KINDS)]
     row = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())])
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,by_pattern:boolean>>")
@@ -249,12 +267,13 @@ def find_personal_data(docs: DataFrame, model: Chains, text: str = "text", outpu
         if not taggers:
             taggers.append(_Tagger(shared.value))
         tagger, out, group, size = taggers[0], [], [], 0
+        model = tagger.model
 
         def tag() -> None:
             for i, labels in tagger([words for _, _, words in group]):
                 at, value, _ = group[i]
                 taken = out[at]
-                out[at] = sorted(taken + [(s, len(PATTERN_KINDS) + k, e) for s, k, e in _word_spans(value, labels, tagger.outside)
+                out[at] = sorted(taken + [(s, kinds.index(k), e) for s, k, e in _word_spans(value, labels, model.labels)
                                           if not any(a < e and s < b for a, _, b in taken)])
             group.clear()
 

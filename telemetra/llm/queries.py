@@ -14,6 +14,7 @@ from telemetra.llm.language_id import detect_language, fit_language_model
 from telemetra.llm.mixing import plan_mix, share_out
 from telemetra.llm.packing import pack_documents
 from telemetra.llm.pii import PATTERN_KINDS, find_personal_data, fit_personal_data, labelled_sentences
+from telemetra.llm.quality import breaks_rules, flag_outliers, statistic_vector, text_statistics
 from telemetra.llm.repeats import remove_repeats
 from telemetra.llm.simhash import near_duplicates
 from telemetra.session import new_work_dir
@@ -116,3 +117,12 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
     found = extract_main_text(pages, fit_page_model(example_pages(spark)))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality statistics of each document and whether it is kept."""
+    counted = _documents(spark, tables_dir).select("doc_id", "lang", "source", text_statistics("text").alias("counts"))
+    rows = stored(counted.select("doc_id", "lang", "source", "counts.*").withColumn("base_failed", breaks_rules()), "statistics")
+    judged = flag_outliers(rows, statistic_vector(), ["lang", "source"], ~F.col("base_failed"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & ~F.col("outlier")).alias("kept"), "lang", "source")

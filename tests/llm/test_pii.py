@@ -70,17 +70,23 @@ def test_chains_learn_from_neighbours():
     assert right / total > 0.7
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_personal_data(labelled_sentences(spark))
+
+
 # People and numbers in these texts are made up for the test.
 @pytest.mark.parametrize("text, wanted", [
     ("Ask Mr. Robert Green, please.", {"name:Mr. Robert Green"}),
     ("Der Brief von Frau Erika Klein ist da.", {"name:Frau Erika Klein"}),
     ("Her SSN is 321-54-9876, he said.", {"national_id:321-54-9876"}),
     ("Send it to IBAN DE44 5001 0517 5407 3249 31 now", {"account:DE44 5001 0517 5407 3249 31"}),
+    ("Stone Stone Stone Stone. Tor Tor Tor tor. Under the Old Public License, of", set()),
+    ("Wald " * 70 + "in", set()),
     ("The tree was green. It had 12 leaves. Is the of", set()),
     ("Write to jo.doe@example.org or +49 30 1234567", {"email:jo.doe@example.org", "phone:+49 30 1234567"}),
     (None, set()), ("", set()), (" \n", set())])
-def test_field_adds_what_has_no_pattern(spark, text, wanted):
-    model = fit_personal_data(labelled_sentences(spark))
+def test_field_adds_what_has_no_pattern(spark, model, text, wanted):
     docs = spark.createDataFrame([(text, "x"), (text, "x")], "text string, kind string")
     for row in find_personal_data(docs, model).collect():
         assert {f"{s.kind}:{text[s.start:s.end]}" for s in row.personal_data} == wanted
