@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -19,7 +20,8 @@ from tokenizers import Tokenizer
 
 from telemetra.llm.common import stored
 
-_CACHED_WORDS = 400_000
+#: About 300 MB.
+_CACHED_WORDS = 900_000
 _ODD_SPACE = frozenset(map(chr, range(0x1C, 0x20)))
 _encoders: dict = {}
 
@@ -35,22 +37,39 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
         self.seen: dict[str, bytes] = {}
+        self.marks = {x: array("I", self.tokenizer.encode(x, add_special_tokens=False).ids).tobytes() for x in ("", ".", ",")}
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit little-endian integers."""
         # str.split() also cuts at four control characters, which are text to the tokenizer.
         words = text.split() if _ODD_SPACE.isdisjoint(text) else text.split(" ")
         seen = self.seen
-        new = [w for w in dict.fromkeys(words) if w not in seen]
+        new = set(words).difference(seen)
         if new:
             if len(seen) > _CACHED_WORDS:
                 seen.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                seen[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+                new = set(words)
+            self._learn(new)
         return b"".join([seen[w] for w in words])
 
 
+    def _learn(self, new: set[str]) -> None:
+        others = []
+        for word in new:
+            # ASCII letters are what the model itself takes, in lower case; a full stop or comma after them is a token of its own.
+            end = word[-1:] if word[-1:] in self.marks else ""
+            core = word[:-1] if end else word
+            if core.isascii() and core.isalpha():
+                ids = self.seen.get(core.lower())
+                if ids is None:
+                    ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(core.lower())])
+                self.seen[word] = ids + self.marks[end]
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.seen[word] = array("I", found.ids).tobytes()
+
+
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker for a tokenizer file."""
     if path not in _encoders:
