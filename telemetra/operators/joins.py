@@ -9,7 +9,7 @@ rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +43,7 @@ def hot_keys(facts: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> li
     total = counts.agg(F.sum("count")).first()[0] or 0
     if total == 0:
         return []
-    threshold = max(1, int(total * share))
-    rows = counts.where(F.col("count") >= threshold).select(key).limit(int(1 / share) + 1).collect()
+    rows = counts.where(F.col("count") >= max(1, math.ceil(total * share))).select(key).collect()
     return [r[0] for r in rows if r[0] is not None]
 
 
@@ -61,11 +60,12 @@ def dimension_join(
 
     Broadcast when the dimension is proven small; otherwise shuffle, with hot
     fact keys joined separately against a broadcast of their few dimension rows.
+    A stream can't be counted beforehand; its micro-batches shuffle as they are.
     """
     dim_b, small = broadcast_if_small(dim, max_broadcast_rows)
     if small:
         return facts.join(dim_b, key, how)
-    if not split_hot_keys:
+    if not split_hot_keys or facts.isStreaming:
         return facts.join(dim, key, how)
     hot = hot_keys(facts, key, hot_share)
     if not hot:
@@ -88,7 +88,3 @@ def lookup_with_default(
     """Left lookup of one dimension column; no match or a NULL value gives ``default``."""
     looked = dimension_join(facts, dim.select(key, column), key, "left", max_broadcast_rows)
     return looked.withColumn(column, F.coalesce(F.col(column), F.lit(default)))
-
-
-def select_existing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in columns if c in df.columns])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import hour_start, local_wall_clock, seconds_between, utc_date
+from telemetra.operators.ordering import global_row_number
 
 
 def _one_row_counts(**counts: DataFrame) -> DataFrame:
@@ -29,9 +30,15 @@ def count_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def percent(part, whole):
-    """100 * part / whole rounded half up to one decimal as DECIMAL(26,1); NULL when whole is 0."""
-    ratio = F.lit(100).cast("decimal(20,0)") * part.cast("decimal(20,0)") / F.nullif(whole, F.lit(0)).cast("decimal(20,0)")
-    return F.round(ratio, 1).cast("decimal(26,1)")
+    """100 * part / whole rounded half up to one decimal as DECIMAL(26,1); NULL when whole is 0.
+
+    Tenths are counted in whole numbers, so the value is rounded only once.
+    """
+    whole = F.nullif(whole, F.lit(0)).cast("decimal(20,0)")
+    doubled = part.cast("decimal(20,0)") * F.lit(2000).cast("decimal(5,0)") + whole
+    twice = whole * F.lit(2).cast("decimal(1,0)")
+    tenths = (doubled - doubled % twice) / twice
+    return (tenths.cast("decimal(24,0)") * F.lit("0.1").cast("decimal(2,1)")).cast("decimal(26,1)")
 
 
 def window_summary(windows: DataFrame, minutes: int) -> DataFrame:
@@ -165,12 +172,11 @@ def pings_by_local_start(series: DataFrame) -> DataFrame:
 def fleet_listing(positions: DataFrame) -> DataFrame:
     """Positions numbered by region (NULL first), then truck id.
 
-    A global numbering needs one ordered pass; the listing is one row per
-    truck, a table that grows with the fleet and not with the pings.
+    Trucks are numbered within ranges of that order, so no task holds them all.
     """
-    w = Window.orderBy(F.col("region").asc_nulls_first(), F.col("truck_id").asc())
-    return positions.select(F.row_number().over(w).cast("bigint").alias("pos"), "truck_id", "region", "driver",
-                            "make", "latitude", "longitude", "in_geofence")
+    order = [F.col("region").asc_nulls_first(), F.col("truck_id").asc()]
+    return global_row_number(positions, order, "pos").select(
+        "pos", "truck_id", "region", "driver", "make", "latitude", "longitude", "in_geofence")
 
 
 def geofence_first(positions: DataFrame, k: int) -> DataFrame:
@@ -186,11 +192,12 @@ def recent_windows(windows: DataFrame, minutes: int | None = None, k: int | None
     if minutes is not None:
         windows = windows.where(F.col("window_minutes") == F.lit(minutes))
     order = [F.col("window_start").desc(), F.col("region").asc()]
-    ranked = windows.orderBy(*order)
-    if k is not None:
-        ranked = ranked.limit(k)
-    w = Window.orderBy(*order)
-    return ranked.select(F.row_number().over(w).alias("rank"), "window_start", "window_end", "region", "pings", "trucks")
+    if k is None:
+        ranked = global_row_number(windows, order, "rank").withColumn("rank", F.col("rank").cast("int"))
+    else:
+        top = windows.orderBy(*order).limit(k)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select("rank", "window_start", "window_end", "region", "pings", "trucks")
 
 
 def positions_local_time(positions: DataFrame, tz: str = "America/New_York") -> DataFrame:

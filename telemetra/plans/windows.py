@@ -56,10 +56,10 @@ def _range_replacement(spark: SparkSession, tables_dir: str, minutes: int = 5):
     dim2 = merge_if_changed(dim1, inputs.truck_roster(spark, tables_dir), ["truck_id"], TRUCK_ATTRIBUTES)
     early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)
     target = _counts(clean.where(early), dim1, minutes)
-    bounds = _bounds(clean.where(~early), minutes).first()
+    bounds = _bounds(clean.where(~early), minutes).select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return target, None, None, None
-    lo, hi = bounds["lo"], bounds["hi"]
+    lo, hi = (F.timestamp_micros(F.lit(bounds[x])) for x in ("lo", "hi"))
     source = _counts(time_range_filter(clean, lo, hi), dim2, minutes)
     scope = (F.col("window_minutes") == F.lit(minutes)) & (F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi))
     return target, source, scope, (lo, hi)

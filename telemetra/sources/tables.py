@@ -61,12 +61,16 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     return reader.parquet(path)
 
 
-def append_once(df: DataFrame, table_path: str, stream_name: str, batch_id: int) -> None:
-    """Append a micro-batch so that replaying the same (stream, batch) adds nothing.
+def append_once(df: DataFrame, table_path: str, stream_name: str, batch_id: int, replace: bool = True) -> int:
+    """Append a micro-batch so that replaying the same (stream, batch) adds nothing; return its rows.
 
-    The batch owns one partition folder and overwrites it.
+    The batch owns one partition folder and overwrites it. With ``replace``
+    false, a folder that was written in full is left alone.
     """
-    df.write.mode("overwrite").parquet(f"{table_path}/stream={stream_name}/batch_id={batch_id}")
+    folder = f"{table_path}/stream={stream_name}/batch_id={batch_id}"
+    if replace or not fs.exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).count()
 
 
 def scan_batched_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -111,3 +111,23 @@ def test_dedup_in_batch_uses_file_then_coordinates(spark):
             ("A", "40.0", "-87.6", "2026-11-01T12:00:00Z", "f2", T0)]
     deduped = quality.dedup_by_key(quality.valid_rows(quality.classify(raw_rows(spark, rows)))).collect()
     assert [(r.latitude, r.longitude) for r in deduped] == [(41.8, -87.6)]
+
+
+def test_percentages_are_rounded_once(spark):
+    from telemetra.operators.reports import percent
+
+    rows = [(1000, 2_000_001), (1000, 2_000_000), (1, 3), (0, 5), (5, 5), (0, 0)]
+    got = spark.createDataFrame(rows, "part long, whole long").select(percent(F.col("part"), F.col("whole"))).collect()
+    assert [None if r[0] is None else str(r[0]) for r in got] == ["0.0", "0.1", "33.3", "0.0", "100.0", None]
+
+
+def test_landed_lines_keep_their_own_text(spark):
+    from telemetra.sources.landing import parse_ping_line
+
+    # The broken lines are made up for the test.
+    broken = ['{"latitude": NaN}', "{'latitude': 1}", '{"latitude": 1} tail', '{"latitude": 1}] tail', '{"latitude": 1},{"latitude": 2}', "[1]", '{"a": 1']
+    good = {'{"gps": {"latitude": 1.5}, "latitude": 41.800000}': ("41.800000", '{"gps":{"latitude":1.5}}'),
+            '{"latitude": "41.80"}': ("41.80", None), '{"latitude": 4e1, "x": 1}': ("4e1", '{"x":1}'), "{}": (None, None)}
+    lines = spark.createDataFrame([(x,) for x in [*broken, *good]], "line string")
+    got = {r.line: (r.latitude, r._rescued_data) for r in lines.select("line", *parse_ping_line("line")).collect()}
+    assert got == {x: (None, x) for x in broken} | good
