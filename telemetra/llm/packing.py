@@ -8,6 +8,8 @@ each used many times, which is joined back to the pieces by length and rank.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from array import array
 from bisect import bisect_right
@@ -17,17 +19,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from telemetra.llm.common import stored
 
 #: About 300 MB.
 _CACHED_WORDS = 900_000
-_ODD_SPACE = frozenset(map(chr, range(0x1C, 0x20)))
+_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_MARKS = string.punctuation.replace("'", "")
 _encoders: dict = {}
 
 
+class _WordIds(dict):
+    """Ids of words as bytes, found out when a word is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        # How the model spells the letters of western languages; they need no normalising but lower case.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        letters = [c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº"]
+        self.spelling = {ord(c): spell(c.lower())[0][0] for c in letters}
+        self.letters = frozenset(letters)
+
+    def __missing__(self, word: str) -> bytes:
+        # Letters and the marks after them are never in one token. An apostrophe may make a token with letters.
+        core = word.rstrip(_MARKS)
+        if core and self.letters.issuperset(core):
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(core.translate(self.spelling))]).tobytes()
+            if len(core) < len(word):
+                ids += self[word[len(core):]]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that never joins text across white space.
+    """Token ids of whole texts for a lower-casing BPE tokenizer that never joins text across white space.
 
     Ids are kept per word, as most words of a text have been seen before; the
     store is emptied when it holds too many.
@@ -35,39 +63,15 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.seen: dict[str, bytes] = {}
-        self.marks = {x: array("I", self.tokenizer.encode(x, add_special_tokens=False).ids).tobytes() for x in ("", ".", ",")}
+        self.seen = _WordIds(Tokenizer.from_file(path))
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit little-endian integers."""
+        if len(self.seen) > _CACHED_WORDS:
+            self.seen.clear()
         # str.split() also cuts at four control characters, which are text to the tokenizer.
-        words = text.split() if _ODD_SPACE.isdisjoint(text) else text.split(" ")
-        seen = self.seen
-        new = set(words).difference(seen)
-        if new:
-            if len(seen) > _CACHED_WORDS:
-                seen.clear()
-                new = set(words)
-            self._learn(new)
-        return b"".join([seen[w] for w in words])
-
-
-    def _learn(self, new: set[str]) -> None:
-        others = []
-        for word in new:
-            # ASCII letters are what the model itself takes, in lower case; a full stop or comma after them is a token of its own.
-            end = word[-1:] if word[-1:] in self.marks else ""
-            core = word[:-1] if end else word
-            if core.isascii() and core.isalpha():
-                ids = self.seen.get(core.lower())
-                if ids is None:
-                    ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(core.lower())])
-                self.seen[word] = ids + self.marks[end]
-            else:
-                others.append(word)
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.seen[word] = array("I", found.ids).tobytes()
+        words = text.split() if not _ODD_SPACE.search(text) else text.split(" ")
+        return b"".join(map(self.seen.__getitem__, words))
 
 
 def word_encoder(path: str) -> WordEncoder:
