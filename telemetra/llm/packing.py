@@ -45,7 +45,10 @@ class _WordIds(dict):
         # Letters and the marks after them are never in one token. An apostrophe may make a token with letters.
         core = word.rstrip(_MARKS)
         if core and self.letters.issuperset(core):
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(core.translate(self.spelling))]).tobytes()
+            spelled = core.translate(self.spelling)
+            ids = self.get(spelled) if spelled.isascii() else None  # the same letters without marks or capitals
+            if ids is None:
+                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
             if len(core) < len(word):
                 ids += self[word[len(core):]]
         else:
