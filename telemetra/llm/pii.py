@@ -30,7 +30,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _EDGE = " .,;:!?()[]\"'"
-_KEPT_WORDS = 200_000
+_KEPT_WORDS = 500_000
 #: By how much each word of a find must be likelier to be one (as a log of odds), so that words unlike all labelled ones aren't.
 _CAUTION = 0.9
 
@@ -107,15 +107,28 @@ def labelled_sentences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "text string, spans array<struct<kind:string,start:int,end:int>>")
 
 
-def _shape(word: str) -> str:
-    return "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word)
+class _Shapes(dict):
+    """What stands for a character in the shape of a word."""
 
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = "9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c
+        return self[code]
 
-def _word_features(word: str) -> list[str]:
+
+_SHAPES = _Shapes()
+_SAME_LETTERS = re.compile(r"([Xx])\1+")
+
+
+def _word_class(word: str) -> tuple[str, str, bool]:
+    """All that the field looks at in a word: its shape, its letters, and whether a mark ends it."""
     core = word.strip(_EDGE)
-    shape = _shape(core[:40])
-    return ["any", f"shape {re.sub(r'([Xx])\1+', r'\1', shape)}", f"short {re.sub(r'(.)\1+', r'\1', shape)}", f"word {core.lower()}", f"ends {word[-1] in '.,;:!?'}",
-            f"digits {min(9, sum(map(str.isdigit, core[:40])))}"]
+    return _SAME_LETTERS.sub(r"\1", core[:40].translate(_SHAPES)), core.lower(), word[-1] in ".,;:!?"
+
+
+def _word_features(shape: str, letters: str, ends: bool) -> list[str]:
+    return ["any", f"shape {shape}", f"short {re.sub(r'(.)\1+', r'\1', shape)}", f"word {letters}", f"ends {ends}",
+            f"digits {min(9, shape.count('9'))}"]
 
 
 def _near(features: list[str], offset: int) -> list[str]:
@@ -126,7 +139,7 @@ def fit_personal_data(labelled: DataFrame, max_rows: int = 5000) -> Chains:
     """Train the field on labelled sentences, of which ``max_rows`` are read at most."""
     examples = []
     for row in labelled.select("text", "spans").where("text is not null").limit(max_rows).collect():
-        words = [(m.start(), m.end(), _word_features(m[0])) for m in re.finditer(r"\S+", row["text"])]
+        words = [(m.start(), m.end(), _word_features(*_word_class(m[0]))) for m in re.finditer(r"\S+", row["text"])]
         example = []
         for i, (start, end, features) in enumerate(words):
             around = _near(features, 0)
@@ -169,8 +182,20 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+class _Numbers(dict):
+    """Numbers of words, equal for words that the field can't tell apart."""
+
+    def __init__(self, known: set[str]):
+        self.known, self.classes = known, {}
+
+    def __missing__(self, word: str) -> int:
+        shape, letters, ends = _word_class(word)
+        self[word] = self.classes.setdefault((shape, letters if letters in self.known else "", ends), len(self.classes))
+        return self[word]
+
+
 class _Tagger:
-    """Labels the words of many texts at once; scores are kept per word, up to a number of words."""
+    """Labels the words of many texts at once; numbers are kept per word, up to a number of words."""
 
     def __init__(self, model: Chains):
         self.model, self.outside = model, model.labels.index(OUTSIDE) if OUTSIDE in model.labels else 0
@@ -181,32 +206,40 @@ class _Tagger:
         self.clear()
 
     def clear(self) -> None:
-        self.seen: dict[str, int] = {}
+        self.seen = _Numbers({f.split(" word ", 1)[1] for f in self.model.features if " word " in f})
         self.scores: list[np.ndarray] = []
 
+    def _lead(self, scores: np.ndarray) -> np.ndarray:
+        """By how much being outside leads the other labels."""
+        return scores[..., self.outside] - np.delete(scores, self.outside, axis=-1).max(axis=-1, initial=-np.inf)
+
     def __call__(self, texts: list[list[str]]) -> list[tuple[int, np.ndarray]]:
         """For each text with a find, its number and the labels of its words."""
         if len(self.seen) > _KEPT_WORDS:
             self.clear()
         words = list(chain.from_iterable(texts))
-        for word in set(words).difference(self.seen):
-            features = _word_features(word)
-            self.seen[word] = len(self.scores)
-            self.scores.append(np.array([self.model.score(_near(features, o)) for o in (1, 0, -1)]))
         if not words:
             return []
-        known = np.array(self.scores)
         number = np.fromiter(map(self.seen.__getitem__, words), dtype=np.int64, count=len(words))
+        for shape, letters, ends in list(self.seen.classes)[len(self.scores):]:
+            features = _word_features(shape, letters, ends)
+            self.scores.append(np.array([self.model.score(_near(features, o)) for o in (1, 0, -1)]))
+        known = np.array(self.scores)
         lengths = np.array([len(t) for t in texts])
         ends = np.cumsum(lengths)
         starts, stops = (ends - lengths)[lengths > 0], ends[lengths > 0] - 1
-        scores = known[number, 1]
-        before, after = np.roll(known[number, 2], 1, axis=0), np.roll(known[number, 0], -1, axis=0)
-        before[starts], after[stops] = self.edge
-        scores = scores + before + after
-        scores[:, self.outside] += _CAUTION
-        others = np.delete(scores, self.outside, axis=1).max(axis=1, initial=-np.inf)
-        open_ = scores[:, self.outside] - others <= self.sure
+        # The leads of a word's parts add up to no more than its own lead, so most words are settled by three numbers.
+        lead, edge = self._lead(known), self._lead(self.edge)
+        before, after = np.roll(lead[number, 2], 1), np.roll(lead[number, 0], -1)
+        before[starts], after[stops] = edge
+        at = np.flatnonzero(lead[number, 1] + before + after + _CAUTION <= self.sure)
+        if not len(at):
+            return []
+        doc = np.repeat(np.arange(len(texts)), lengths)
+        part = known[number[at], 1]
+        part += np.where(np.isin(at, starts)[:, None], self.edge[0], known[number[at - 1], 2])
+        part += np.where(np.isin(at, stops)[:, None], self.edge[1], known[number[(at + 1) % len(words)], 0])
+        part[:, self.outside] += _CAUTION
         # Words between two that are surely outside are chains of their own.
         at = np.flatnonzero(open_)
         if not len(at):
@@ -216,7 +249,6 @@ class _Tagger:
         begin = np.flatnonzero(new)
         follow, first, last = self.model.follow, self.model.first, self.model.last
         size = np.diff(np.append(begin, len(at)))
-        part = scores[at]
         head, tail = at[begin], at[begin + size - 1]
         part[begin] += np.where(np.isin(head, starts)[:, None], first, follow[self.outside])
         part[begin + size - 1] += np.where(np.isin(tail, stops)[:, None], last, follow[:, self.outside])
