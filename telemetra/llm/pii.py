@@ -241,10 +241,6 @@ class _Tagger:
         part += np.where(np.isin(at, stops)[:, None], self.edge[1], known[number[(at + 1) % len(words)], 0])
         part[:, self.outside] += _CAUTION
         # Words between two that are surely outside are chains of their own.
-        at = np.flatnonzero(open_)
-        if not len(at):
-            return []
-        doc = np.repeat(np.arange(len(texts)), lengths)
         new = np.append(True, (np.diff(at) > 1) | (np.diff(doc[at]) > 0))
         begin = np.flatnonzero(new)
         follow, first, last = self.model.follow, self.model.first, self.model.last
