@@ -23,8 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from telemetra.llm.common import stored
 
-#: About 300 MB.
-_CACHED_WORDS = 900_000
+#: About 200 MB.
+_CACHED_WORDS = 600_000
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _MARKS = string.punctuation.replace("'", "")
 _encoders: dict = {}
