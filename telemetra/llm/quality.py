@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.common import utf8
+from telemetra.operators.joins import row_count_at_most
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -25,6 +26,10 @@ MIN_WORDS, MAX_REPEATED = 10, 0.2
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_digits", "n_lines", "n_dup_lines", "n_repeat_words")
 #: The least spread that a statistic is taken to have; most texts of a group may have no symbol or repeat at all.
 _FLOOR = 0.05
+#: An estimate takes half a kilobyte, so that a broadcast has 50 MB at most.
+_BROADCAST_GROUPS = 100_000
+#: Among more groups, the rows of each are dealt to so many tasks.
+_PARTS = 64
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -127,6 +132,15 @@ def _distance(vector: str, fit: str, dims: int) -> Column:
     return measured(F.col(vector), F.col(f"{fit}.center"), F.col(f"{fit}.inverse"))
 
 
+def _with_figures(rows: DataFrame, figures: DataFrame, few: bool, group: str = "group", how: str = "inner") -> DataFrame:
+    """Join to each row what ``figures`` has for its group, without bringing a large group's rows together."""
+    if few:
+        return rows.join(F.broadcast(figures), group, how)
+    dealt = rows.withColumn("__part", F.monotonically_increasing_id() % _PARTS)
+    copies = figures.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).cast("long"))
+    return dealt.join(copies, [group, "__part"], how).drop("__part")
+
+
 def robust_fits(rows: DataFrame, dims: int, core: float = 0.75, steps: int = 4) -> DataFrame:
     """Centre, inverse covariance and typical distance of each group of ``rows`` (group, vector).
 
@@ -140,14 +154,15 @@ def robust_fits(rows: DataFrame, dims: int, core: float = 0.75, steps: int = 4)
     middle = [F.col(f"q{i}")[1] for i in range(dims)]
     start = [*middle, *(middle[i] * middle[j] + (spread[i] ** 2 if i == j else 0) for i in range(dims) for j in range(i, dims))]
     fits = quartiles.select("group", _fitted(F.array(*start), dims).alias("fit")).checkpoint()
+    few = row_count_at_most(fits, _BROADCAST_GROUPS)
     products = [*value, *(value[i] * value[j] for i in range(dims) for j in range(i, dims))]
     for _ in range(steps):
-        measured = rows.join(fits, "group").select("group", "vector", _distance("vector", "fit", dims).alias("distance"))
+        measured = _with_figures(rows, fits, few).select("group", "vector", _distance("vector", "fit", dims).alias("distance"))
         edges = measured.groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("edge"))
-        means = (measured.join(edges, "group").where("distance <= edge").groupBy("group")
+        means = (_with_figures(measured, edges, few).where("distance <= edge").groupBy("group")
                  .agg(*(F.avg(p).alias(f"m{i}") for i, p in enumerate(products))))
         fits = means.select("group", _fitted(F.array(*(f"m{i}" for i in range(len(products)))), dims).alias("fit")).checkpoint()
-    measured = rows.join(fits, "group").select("group", _distance("vector", "fit", dims).alias("distance"))
+    measured = _with_figures(rows, fits, few).select("group", _distance("vector", "fit", dims).alias("distance"))
     typical = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"), F.count("*").alias("size"))
     return fits.join(typical, "group").checkpoint()
 
@@ -164,8 +179,9 @@ def flag_outliers(rows: DataFrame, vector: list[Column], by: list[str], judged:
     dims = len(vector)
     grouped = rows.withColumns({"__group": F.struct(*by), "__vector": F.array(*vector), "__judged": F.coalesce(judged, F.lit(False))})
     fits = robust_fits(grouped.where("__judged").select(F.col("__group").alias("group"), F.col("__vector").alias("vector")), dims)
-    fits = fits.where(F.col("size") >= least_rows).select(F.col("group").alias("__of"), F.struct("fit.*", "middle").alias("__fit"))
-    found = grouped.join(fits, (F.col("__group") == F.col("__of")) & F.col("__judged"), "left")
+    fits = fits.where(F.col("size") >= least_rows).select(F.col("group").alias("__group"), F.struct("fit.*", "middle").alias("__fit"))
+    found = _with_figures(grouped, fits, row_count_at_most(fits, _BROADCAST_GROUPS), "__group", "left")
+    found = found.withColumn("__fit", F.when(F.col("__judged"), F.col("__fit")))
     # The core's covariance is too small for the whole group; the median distance says by how much.
     scale = F.greatest(F.lit(1.0), F.col("__fit.middle") / _chi_square(0.5, dims))
     limit = _chi_square(1 - chance, dims) * scale
@@ -173,4 +189,4 @@ def flag_outliers(rows: DataFrame, vector: list[Column], by: list[str], judged:
     fit = F.struct(F.coalesce("__fit.center", "__vector").alias("center"), F.coalesce("__fit.inverse", none).alias("inverse"))
     measured = found.withColumn("__fit_or_none", fit).withColumn("__distance", _distance("__vector", "__fit_or_none", dims))
     flagged = measured.withColumn(output, F.coalesce(F.col("__distance") > limit, F.lit(False)))
-    return flagged.drop("__group", "__vector", "__judged", "__of", "__fit", "__fit_or_none", "__distance")
+    return flagged.drop("__group", "__vector", "__judged", "__fit", "__fit_or_none", "__distance")

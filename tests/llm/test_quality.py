@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from telemetra.llm import quality
 from telemetra.llm.quality import breaks_rules, flag_outliers, repeated_words, text_statistics
 
 
@@ -30,7 +32,9 @@ def test_counts_of_odd_texts(spark):
     assert [r[0] for r in failed] == [True, False, True]
 
 
-def test_outliers_of_correlated_groups(spark):
+@pytest.mark.parametrize("broadcast_groups", [100_000, 0])
+def test_outliers_of_correlated_groups(spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(quality, "_BROADCAST_GROUPS", broadcast_groups)
     rng = np.random.default_rng(0)
     rows = []
     for group, slope in (("a", 1.0), (None, -1.0)):
