@@ -137,7 +137,7 @@ def _with_figures(rows: DataFrame, figures: DataFrame, few: bool, group: str = "
     if few:
         return rows.join(F.broadcast(figures), group, how)
     dealt = rows.withColumn("__part", F.monotonically_increasing_id() % _PARTS)
-    copies = figures.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).cast("long"))
+    copies = figures.withColumn("__part", F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, _PARTS - 1)))))
     return dealt.join(copies, [group, "__part"], how).drop("__part")
 
 
