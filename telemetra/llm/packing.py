@@ -8,12 +8,12 @@ each used many times, which is joined back to the pieces by length and rank.
 from __future__ import annotations
 
 import os
-import re
 import string
 import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,9 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from telemetra.llm.common import stored
 
-#: About 200 MB.
-_CACHED_WORDS = 600_000
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: Words whose ids are kept, about 200 MB. When there are more, the first of them stay: frequent words come early.
+_CACHED_WORDS, _STAYING_WORDS = 600_000, 240_000
 _MARKS = string.punctuation.replace("'", "")
 _encoders: dict = {}
 
@@ -44,24 +43,28 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         # Letters and the marks after them are never in one token. An apostrophe may make a token with letters.
         core = word.rstrip(_MARKS)
-        if core and self.letters.issuperset(core):
-            spelled = core.translate(self.spelling)
-            ids = self.get(spelled) if spelled.isascii() else None  # the same letters without marks or capitals
-            if ids is None:
-                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-            if len(core) < len(word):
-                ids += self[word[len(core):]]
-        else:
+        if not core or not self.letters.issuperset(core):
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif len(core) < len(word):
+            ids = self[core] + self[word[len(core):]]
+        elif core != core.lower():
+            ids = self[core.lower()]
+        else:
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(core.translate(self.spelling))]).tobytes()
         self[word] = ids
         return ids
 
+    def forget_newest(self, staying: int) -> None:
+        """Keep only the first ``staying`` words."""
+        first = dict(islice(self.items(), staying))
+        self.clear()
+        self.update(first)
+
 
 class WordEncoder:
     """Token ids of whole texts for a lower-casing BPE tokenizer that never joins text across white space.
 
-    Ids are kept per word, as most words of a text have been seen before; the
-    store is emptied when it holds too many.
+    Ids are kept per word, as most words of a text have been seen before.
     """
 
     def __init__(self, path: str):
@@ -71,9 +74,10 @@ class WordEncoder:
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit little-endian integers."""
         if len(self.seen) > _CACHED_WORDS:
-            self.seen.clear()
+            self.seen.forget_newest(_STAYING_WORDS)
         # str.split() also cuts at four control characters, which are text to the tokenizer.
-        words = text.split() if not _ODD_SPACE.search(text) else text.split(" ")
+        odd = "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text
+        words = text.split(" ") if odd else text.split()
         return b"".join(map(self.seen.__getitem__, words))
 
 

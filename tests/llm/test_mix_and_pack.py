@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from telemetra.llm import packing
 from telemetra.llm.mixing import plan_mix, route, share_out
 from telemetra.llm.packing import pack_documents, plan_bins
 from telemetra.llm.queries import source_targets, tokenizer_path
@@ -89,3 +90,13 @@ def test_sequences_are_gapless_and_hold_the_ids(spark):
     assert max(ends.values()) <= 128
     assert len(ends) <= -(-sum(ends.values()) // 128) + 1
     assert pack_documents(docs.limit(0), tokenizer_path()).count() == 0
+
+
+def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 5)
+    monkeypatch.setattr(packing, "_STAYING_WORDS", 2)
+    encode, plain = packing.WordEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    for text in ["One, two; ONE", "Ångström été. ÉTÉ", "three four five six", "one Two!? it's", "One, two; six"] * 2:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+        assert len(encode.seen) < 15
