@@ -9,22 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import hour_start, local_wall_clock, seconds_between, utc_date
 from telemetra.operators.ordering import global_row_number
 
 
-def _one_row_counts(**counts: DataFrame) -> DataFrame:
-    """Cross-join single-row aggregates into one row (each side has exactly one row)."""
-    items = list(counts.items())
-    out = items[0][1]
-    for _, df in items[1:]:
-        out = out.crossJoin(df)
-    return out
-
-
 def count_rows(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
@@ -52,21 +43,33 @@ def rejects_by_reason(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def quarantine_rate(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Clean and quarantined counts and the quarantined share of their sum, in percent."""
-    both = _one_row_counts(c=count_rows(silver, "clean"), q=count_rows(quarantine, "quarantined"))
-    return both.select("clean", "quarantined", percent(F.col("quarantined"), F.col("clean") + F.col("quarantined")).alias("quarantine_pct"))
+def _judged(classified: DataFrame, **rejects_by: Column) -> DataFrame:
+    """Group classified pings so that each clean ping is one group, and rejects by ``rejects_by`` alone."""
+    valid = F.col("reason").isNull()
+    return classified.groupBy(valid.alias("valid"), F.when(valid, F.col("truck_id")).alias("truck_id"), F.when(valid, F.col("ts")).alias("ts"),
+                              *(F.when(~valid, column).alias(name) for name, column in rejects_by.items()))
+
 
+def quarantine_rate(classified: DataFrame) -> DataFrame:
+    """Clean and quarantined counts and the quarantined share of their sum, in percent, in one pass over the raw pings."""
+    counts = _judged(classified).count().agg(
+        F.count_if("valid").alias("clean"), F.coalesce(F.sum(F.when(~F.col("valid"), F.col("count"))), F.lit(0)).alias("quarantined"))
+    return counts.select("clean", "quarantined", percent(F.col("quarantined"), F.col("clean") + F.col("quarantined")).alias("quarantine_pct"))
 
-def quarantine_rate_by_hour(silver: DataFrame, quarantine: DataFrame, raw: DataFrame,
-                            ts: str = "_ingested_at") -> DataFrame:
-    """Quarantine rate per UTC hour of ingestion, for every hour holding raw rows."""
-    hours = raw.select(hour_start(ts).alias("ingest_hour")).distinct()
-    clean = silver.groupBy(hour_start(ts).alias("ingest_hour")).agg(F.count(F.lit(1)).alias("clean"))
-    rej = quarantine.groupBy(hour_start(ts).alias("ingest_hour")).agg(F.count(F.lit(1)).alias("quarantined"))
-    out = hours.join(clean, "ingest_hour", "left").join(rej, "ingest_hour", "left").fillna(0, ["clean", "quarantined"])
-    return out.select("ingest_hour", "clean", "quarantined",
-                      percent(F.col("quarantined"), F.col("clean") + F.col("quarantined")).alias("quarantine_pct"))
+
+def quarantine_rate_by_hour(classified: DataFrame, ts: str = "_ingested_at") -> DataFrame:
+    """Quarantine rate per UTC hour of ingestion, for every hour holding raw rows, in one pass over them.
+
+    Of the copies of a ping the first ingested is the clean one; an hour with nothing but later copies has zeros.
+    """
+    hour = hour_start(ts)
+    groups = _judged(classified, rejected_in=hour).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(hour).alias("first_hour"), F.collect_set(hour).alias("hours"))
+    per_hour = groups.select("valid", "rows", "first_hour", F.explode("hours").alias("ingest_hour")).groupBy("ingest_hour").agg(
+        F.count_if(F.col("valid") & (F.col("ingest_hour") == F.col("first_hour"))).alias("clean"),
+        F.coalesce(F.sum(F.when(~F.col("valid"), F.col("rows"))), F.lit(0)).alias("quarantined"))
+    return per_hour.select("ingest_hour", "clean", "quarantined",
+                           percent(F.col("quarantined"), F.col("clean") + F.col("quarantined")).alias("quarantine_pct"))
 
 
 def ingest_lag_by_hour(valid: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
@@ -129,14 +132,12 @@ def flow_reconciliation(bronze: DataFrame, silver: DataFrame, quarantine: DataFr
                       "positions", "trucks")
 
 
-def flow_by_file(bronze: DataFrame, quarantine: DataFrame, valid: DataFrame, silver: DataFrame) -> DataFrame:
+def flow_by_file(classified: DataFrame, silver: DataFrame) -> DataFrame:
     """Per landed file: raw rows, quarantined, valid, kept as first delivery, and dropped."""
     f = "_source_file"
-    raw = bronze.groupBy(f).agg(F.count(F.lit(1)).alias("raw_rows"))
-    q = quarantine.groupBy(f).agg(F.count(F.lit(1)).alias("quarantined"))
-    v = valid.groupBy(f).agg(F.count(F.lit(1)).alias("valid_rows"))
-    k = silver.groupBy(f).agg(F.count(F.lit(1)).alias("kept"))
-    out = raw.join(q, f, "left").join(v, f, "left").join(k, f, "left").fillna(0, ["quarantined", "valid_rows", "kept"])
+    raw = classified.groupBy(f).agg(F.count(F.lit(1)).alias("raw_rows"), F.count("reason").alias("quarantined"))
+    kept = silver.groupBy(f).agg(F.count(F.lit(1)).alias("kept"))
+    out = raw.withColumn("valid_rows", F.col("raw_rows") - F.col("quarantined")).join(kept, f, "left").fillna(0, ["kept"])
     return out.select(f, "raw_rows", "quarantined", "valid_rows", "kept", (F.col("valid_rows") - F.col("kept")).alias("dropped"))
 
 

@@ -11,12 +11,16 @@ from telemetra.operators.windows import UNKNOWN_REGION
 from telemetra.functions.timecols import window_end, window_start
 from telemetra.plans import inputs, layers
 from telemetra.schemas import TRUCK_ATTRIBUTES
+from telemetra.session import new_work_dir
+from telemetra.streaming.dimension import read_dimension, seed_dimension, upsert_dimension
 
 
 def upsert_truck_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The truck dimension after upserting the fleet snapshot; unchanged rows keep their update time."""
-    return merge_if_changed(inputs.truck_details(spark, tables_dir), inputs.truck_roster(spark, tables_dir),
-                            ["truck_id"], TRUCK_ATTRIBUTES)
+    """The stored truck dimension after upserting the fleet snapshot; unchanged rows keep their update time."""
+    stored = new_work_dir(spark, "truck_details")
+    seed_dimension(spark, stored, inputs.truck_details(spark, tables_dir))
+    upsert_dimension(spark, stored, inputs.truck_roster(spark, tables_dir))
+    return read_dimension(spark, stored)
 
 
 def truck_details_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,13 +16,12 @@ def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and quarantined counts and the quarantined percentage."""
-    return reports.quarantine_rate(layers.silver(spark, tables_dir), layers.quarantine(spark, tables_dir))
+    return reports.quarantine_rate(layers.classified(spark, tables_dir))
 
 
 def quarantine_rate_by_ingest_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rate per UTC hour of ingestion."""
-    return reports.quarantine_rate_by_hour(layers.silver(spark, tables_dir), layers.quarantine(spark, tables_dir),
-                                           inputs.raw_pings(spark, tables_dir))
+    return reports.quarantine_rate_by_hour(layers.classified(spark, tables_dir))
 
 
 def ingest_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +42,7 @@ def flow_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flow_reconciliation_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file, how its raw rows split into kept, quarantined and dropped."""
-    return reports.flow_by_file(inputs.raw_pings(spark, tables_dir), layers.quarantine(spark, tables_dir),
-                                layers.valid(spark, tables_dir), layers.silver(spark, tables_dir))
+    return reports.flow_by_file(layers.classified(spark, tables_dir), layers.silver(spark, tables_dir))
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

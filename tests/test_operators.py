@@ -14,6 +14,8 @@ from telemetra.operators.joins import dimension_join
 from telemetra.operators.ordering import global_row_number
 from telemetra.operators.positions import reflag_geofence, stale_flags
 from telemetra.operators.windows import region_window_counts, region_window_counts_multi
+from telemetra.plans import dimension, inputs
+from telemetra.schemas import TRUCK_ATTRIBUTES
 
 T = dt.datetime
 
@@ -135,11 +137,12 @@ def test_global_row_number_is_dense_and_ordered(spark):
 
 
 def test_quarantine_rate_rounding_and_empty(spark):
-    silver = spark.range(2).toDF("x")
-    quarantine = spark.range(1).toDF("x")
-    row = reports.quarantine_rate(silver, quarantine).first()
+    rows = [("a", 1, None), ("a", 2, None), ("a", 2, None), ("a", None, "unparseable event_ts")]  # one repeated ping
+    classified = spark.createDataFrame(rows, "truck_id string, ts int, reason string")
+    row = reports.quarantine_rate(classified).first()
     assert (row.clean, row.quarantined, str(row.quarantine_pct)) == (2, 1, "33.3")
-    empty = reports.quarantine_rate(silver.limit(0), quarantine.limit(0)).first()
+    empty = reports.quarantine_rate(classified.limit(0)).first()
+    assert (empty.clean, empty.quarantined) == (0, 0)
     assert empty.quarantine_pct is None
 
 
@@ -171,3 +174,13 @@ def test_add_column_backfill_is_idempotent(spark):
                                                         .otherwise(F.col("in_geofence"))), "in_geofence", fill)
     assert {r.truck_id: r.in_geofence for r in once.collect()} == {"A": True, "B": False}
     assert {r.truck_id: r.in_geofence for r in twice.collect()} == {"A": True, "B": True}
+
+
+def test_dimension_upsert_is_stored(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    stored = dimension.upsert_truck_details(spark, tables_dir)
+    assert all("truck_details-" in f for f in stored.inputFiles())
+    want = merge.merge_if_changed(inputs.truck_details(spark, tables_dir), inputs.truck_roster(spark, tables_dir), ["truck_id"], TRUCK_ATTRIBUTES)
+    columns = ["truck_id", *TRUCK_ATTRIBUTES]
+    assert stored.count() == want.count()
+    assert stored.select(columns).exceptAll(want.select(columns)).count() == 0

@@ -2,7 +2,7 @@
 
 import pytest
 
-from telemetra.plans import cleaning, dimension, jobs, monitoring, positions, windows
+from telemetra.plans import cleaning, dimension, jobs, journeys, monitoring, positions, windows
 from telemetra.plans.sql import reference_sql
 from tests.compare import diff, duck_rows
 
@@ -20,6 +20,7 @@ QUERIES = {
                                           "region_windows_as_of_dimension")},
     **{n: getattr(positions, n) for n in ("merge_newer_positions", "position_merge_counts",
                                           "positions_after_dimension_change")},
+    **{n: getattr(journeys, n) for n in ("truck_daily_distance", "geofence_dwell", "silent_trucks")},
     **{n: getattr(windows, n) for n in ("replace_window_range", "window_merge_counts")},
     **{n: getattr(jobs, n) for n in ("write_silver_by_event_date", "clean_stream_replay_new_name",
                                      "geofence_reflag_after_box_change", "active_window_size",
