@@ -146,7 +146,7 @@ def robust_fits(rows: DataFrame, dims: int, core: float = 0.75, steps: int = 4)
 
     Starts from medians and quartiles. Each step keeps the share ``core`` of a
     group's rows that lie nearest and takes their mean and covariance, which
-    never raises the determinant. Returns group, fit, middle and size.
+    never raises the determinant. Returns group, fit and middle.
     """
     value = [F.col("vector")[i] for i in range(dims)]
     quartiles = rows.groupBy("group").agg(*(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, v in enumerate(value)))
@@ -163,23 +163,44 @@ def robust_fits(rows: DataFrame, dims: int, core: float = 0.75, steps: int = 4)
                  .agg(*(F.avg(p).alias(f"m{i}") for i, p in enumerate(products))))
         fits = means.select("group", _fitted(F.array(*(f"m{i}" for i in range(len(products)))), dims).alias("fit")).checkpoint()
     measured = _with_figures(rows, fits, few).select("group", _distance("vector", "fit", dims).alias("distance"))
-    typical = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"), F.count("*").alias("size"))
+    typical = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
     return fits.join(typical, "group").checkpoint()
 
 
+def _measures(rows: DataFrame, by: list[str], least_rows: int) -> DataFrame:
+    """For each ``__group`` of ``rows``, the group that measures it and all those that its rows shape.
+
+    The narrowest group with ``least_rows`` rows measures: the group itself, or
+    a wider one that goes by fewer of the names in ``by``, the last left out
+    first. Returns __group, measure and shaped.
+    """
+    wider = [F.struct(F.lit(n).alias("names"), *(F.when(F.lit(i < n), F.col("__group")[c]).alias(c) for i, c in enumerate(by)))
+             for n in range(len(by) + 1)]
+    around = rows.groupBy("__group").count().select("__group", "count", F.explode(F.array(*wider)).alias("group")).checkpoint()
+    enough = around.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= least_rows).select("group")
+    measure = around.join(enough, "group").groupBy("__group").agg(F.max_by("group", "group.names").alias("measure")).checkpoint()
+    used = around.join(measure.select(F.col("measure").alias("group")).distinct(), "group")
+    return measure.join(used.groupBy("__group").agg(F.collect_list("group").alias("shaped")), "__group").checkpoint()
+
+
 def flag_outliers(rows: DataFrame, vector: list[Column], by: list[str], judged: Column, chance: float = 1e-6, least_rows: int = 50,
                   output: str = "outlier") -> DataFrame:
     """Add whether a row lies farther from its group's centre than ``chance`` allows a normal one.
 
     ``rows`` is read in each step and should be stored. Only rows for which
     ``judged`` is true shape the groups and can be outliers. A group with fewer
-    than ``least_rows`` of them has none. Null counts as a group's name like
-    any other; a column named ``output`` is replaced.
+    than ``least_rows`` of them is held against the next wider one, without the
+    last name of ``by``, and at last against all rows; if these are too few as
+    well, nothing tells what is usual and there are no outliers. Null counts as
+    a group's name like any other; a column named ``output`` is replaced.
     """
     dims = len(vector)
     grouped = rows.withColumns({"__group": F.struct(*by), "__vector": F.array(*vector), "__judged": F.coalesce(judged, F.lit(False))})
-    fits = robust_fits(grouped.where("__judged").select(F.col("__group").alias("group"), F.col("__vector").alias("vector")), dims)
-    fits = fits.where(F.col("size") >= least_rows).select(F.col("group").alias("__group"), F.struct("fit.*", "middle").alias("__fit"))
+    shaping = grouped.where("__judged").select("__group", F.col("__vector").alias("vector"))
+    measures = _measures(shaping, by, least_rows)
+    shaping = _with_figures(shaping, measures, row_count_at_most(measures, _BROADCAST_GROUPS), "__group")
+    fits = robust_fits(shaping.select(F.explode("shaped").alias("group"), "vector"), dims)
+    fits = measures.join(fits, F.col("measure") == F.col("group")).select("__group", F.struct("fit.*", "middle").alias("__fit"))
     found = _with_figures(grouped, fits, row_count_at_most(fits, _BROADCAST_GROUPS), "__group", "left")
     found = found.withColumn("__fit", F.when(F.col("__judged"), F.col("__fit")))
     # The core's covariance is too small for the whole group; the median distance says by how much.

@@ -43,9 +43,22 @@ def test_outliers_of_correlated_groups(spark, monkeypatch, broadcast_groups):
         rows += [(i, group, float(a), float(b), False) for i, (a, b) in enumerate(zip(x, y))]
         # A third as many rows far away must not draw the estimate to them.
         rows += [(1000 + i, group, 2.0 + 0.05 * float(rng.normal()), -2.0 * slope, True) for i in range(150)]
-    rows += [(5000 + i, "few", 100.0 * i, 0.0, False) for i in range(9)] + [(1, "a", None, 1.0, False)]
+    rows += [(5000 + i, "few", 100.0 * i, 0.0, i > 0) for i in range(9)] + [(1, "a", None, 1.0, False)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, x double, y double, outlier boolean").withColumn("planted", F.col("outlier"))
     got = flag_outliers(docs, [F.coalesce("x", F.lit(0.0)), F.col("y")], ["source"], F.col("x").isNotNull()).collect()
     assert len(got) == len(rows)
     assert all(r.outlier == r.planted for r in got)
     assert flag_outliers(docs.limit(0), [F.col("x"), F.col("y")], ["source"], F.lit(True)).count() == 0
+
+
+def test_small_groups_are_held_against_wider_ones(spark):
+    rng = np.random.default_rng(1)
+    usual = {"de": 0.0, "en": 20.0}
+    sizes = {("de", "web"): 300, ("de", "mail"): 5, ("en", "web"): 300, ("en", None): 1, ("fo", "web"): 4}
+    rows = [(lang, source, usual.get(lang, 10.0) + float(rng.normal()), False) for (lang, source), n in sizes.items() for _ in range(n)]
+    # What is usual in English is not in German; a language with few rows is held against all.
+    rows += [("de", "mail", 20.0, True), ("en", None, 0.0, True), ("fo", "web", 500.0, True)]
+    docs = spark.createDataFrame(rows, "lang string, source string, x double, planted boolean")
+    got = flag_outliers(docs, [F.col("x")], ["lang", "source"], F.lit(True)).collect()
+    assert len(got) == len(rows)
+    assert [r for r in got if r.outlier != r.planted] == []
