@@ -76,9 +76,9 @@ def _seeds(ids: np.ndarray, rows: np.ndarray, words: list[list[bytes]], min_word
 
     begin, count = _runs(np.where(settled, -1, at), doc, settled)
     done = settled[begin]
-    sent = np.where(settled, 0, 4)
+    sent = np.where(settled, 0, 8)
     offsets = np.append(0, np.cumsum(np.add.reduceat(sent, begin)))
-    payload = (window[~settled] >> np.uint64(32)).astype("<u4").tobytes()
+    payload = window[~settled].astype("<u8").tobytes()
     owner = doc[begin]
     return pa.RecordBatch.from_arrays([
         pa.array(np.where(done, rows[owner], short[at[begin]].view(np.int64))), pa.array(ids[owner]), pa.array(rows[owner]),
@@ -112,18 +112,17 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, ids, rows, place = (batch.column(i).to_numpy() for i in range(4))
         if not len(seed):
             continue
-        size = np.diff(np.frombuffer(batch.column(4).buffers()[1], dtype=np.int32)[batch.column(4).offset:][:len(seed) + 1]) // 4
+        size = np.diff(np.frombuffer(batch.column(4).buffers()[1], dtype=np.int32)[batch.column(4).offset:][:len(seed) + 1]) // 8
         settled = size == 0
         if settled.any():
             yield pa.RecordBatch.from_arrays([pa.array(rows[settled]), pa.array(place[settled])], ["row", "place"])
-        windows = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype="<u4").astype(np.uint64)
+        windows = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype="<u8")
         if not len(windows):
             continue
         row = np.repeat(np.arange(len(seed)), size)
-        key = (seed[row].view(np.uint64) ^ windows * _P) * _Q
         if seed[0] != open_seed:
             known, known_ids = known[:0], known_ids[:0]
-        keys, owners = np.concatenate([known, key]), np.concatenate([known_ids, ids[row]])
+        keys, owners = np.concatenate([known, windows]), np.concatenate([known_ids, ids[row]])
         different, first, group = np.unique(keys, return_index=True, return_inverse=True)
         least = owners[first]  # rows are sorted by id within a seed
         repeated = least[group[len(known):]] < ids[row]

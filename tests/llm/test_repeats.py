@@ -48,3 +48,11 @@ def test_spans_are_maximal_repeats(spark):
     got = {r.doc_id: [(s["first"], s["words"]) for s in r.repeats.spans] for r in remove_repeats(docs).collect()}
     assert got == {1: [], 2: [(1, 20), (22, 20)]}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_whose_hashes_agree_in_part_differ(spark):
+    shared = " ".join(f"s{i}" for i in range(12))
+    # The 64-bit hashes of these pairs of windows have the same upper half.
+    texts = [f"{shared} w{i}" for i in (46067, 97398, 5202, 241762)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4, "doc_id")
+    assert [r.repeats.kept for r in remove_repeats(docs).orderBy("doc_id").collect()] == texts
