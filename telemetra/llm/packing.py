@@ -25,6 +25,8 @@ from telemetra.llm.common import stored
 
 #: Words whose ids are kept, about 200 MB. When there are more, the first of them stay: frequent words come early.
 _CACHED_WORDS, _STAYING_WORDS = 600_000, 240_000
+#: Levels of the packing search whose fillings are kept open.
+_OPEN_LEVELS = 32
 _MARKS = string.punctuation.replace("'", "")
 _encoders: dict = {}
 
@@ -118,36 +120,43 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, separator: int,
                     F.col("cut.length").cast("long").alias("length"), F.col("cut.crc").alias("ids_crc32")))
 
 
-def _fillings(largest: int, lengths: list[int], left: dict[int, int], capacity: int, waste: int, most: int) -> list[dict[int, int]]:
-    """Undominated ways to fill the bin of the largest piece with at most ``waste`` empty places, fullest first.
+def _fillings(largest: int, lengths: list[int], left: dict[int, int], capacity: int, waste: int) -> Iterator[dict[int, int] | None]:
+    """All undominated ways to fill the bin of the largest piece with at most ``waste`` empty places, fullest first.
 
     A filling is dominated if another piece still fits, or if one of its pieces
-    could be swapped for a longer one that is left.
+    could be swapped for a longer one that is left. None stands for each of these.
     """
-    found: list[tuple[int, dict[int, int]]] = []
-    steps = [50 * most]
-
-    def swappable(room: int, chosen: dict[int, int]) -> bool:
-        return any(left[lengths[k]] > chosen.get(lengths[k], 0) for x in chosen
-                   for k in range(bisect_right(lengths, x), bisect_right(lengths, x + room)))
-
-    def grow(room: int, below: int, chosen: dict[int, int]) -> None:
-        """Add pieces of the first ``below`` lengths."""
-        steps[0] -= 1
-        fits = False
-        for at in range(min(below, bisect_right(lengths, room)) - 1, -1, -1):
+    room = capacity - largest
+    # Bit s of sums[k] tells whether pieces of the first k lengths can take s places, so that no step leads nowhere.
+    sums = [1]
+    for length in lengths[:bisect_right(lengths, room)]:
+        reached, n, step = sums[-1], min(room // length, left[length] - (length == largest)), 1
+        while n > 0:
+            reached |= reached << min(step, n) * length & (2 << room) - 1
+            n, step = n - step, 2 * step
+        sums.append(reached)
+
+    def dominated(empty: int, chosen: dict[int, int]) -> bool:
+        return any(left[lengths[k]] > chosen.get(lengths[k], 0) for x in (0, *chosen)
+                   for k in range(bisect_right(lengths, x), bisect_right(lengths, x + empty)))
+
+    def grow(places: int, below: int, chosen: dict[int, int]) -> Iterator[dict[int, int]]:
+        """Take so many places with pieces of the first ``below`` lengths."""
+        if not places:
+            yield chosen
+            return
+        for at in range(min(below, bisect_right(lengths, places)) - 1, -1, -1):
+            if not sums[at + 1] >> places & 1:
+                return
             length = lengths[at]
-            spare = left[length] - chosen.get(length, 0)
-            for n in range(min(room // length, spare), 0, -1):
-                fits = True
-                if len(found) >= most or steps[0] <= 0 or (found and found[-1][0] == 0):
-                    return
-                grow(room - n * length, at, chosen | {length: n + chosen.get(length, 0)})
-        if not fits and room <= waste and not swappable(room, chosen):
-            found.append((room, chosen))
+            for n in range(min(places // length, left[length] - chosen.get(length, 0)), 0, -1):
+                if sums[at] >> places - n * length & 1:
+                    yield from grow(places - n * length, at, chosen | {length: n + chosen.get(length, 0)})
 
-    grow(capacity - largest, len(lengths), {largest: 1})
-    return [chosen for _, chosen in sorted(found, key=lambda f: f[0])]
+    for empty in range(min(waste, room) + 1):
+        if sums[-1] >> room - empty & 1:
+            for chosen in grow(room - empty, len(sums) - 1, {largest: 1}):
+                yield None if dominated(empty, chosen) else chosen
 
 
 def _greedy(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -175,19 +184,34 @@ def _complete(counts: dict[int, int], capacity: int, waste: int, nodes: int) ->
     """Search for a packing that leaves at most ``waste`` places empty, branching on the fillings of the largest piece."""
     left = dict(counts)
 
-    def branches(spare: int) -> Iterator[tuple[dict[int, int], int, int]]:
+    def branches(spare: int) -> Iterator[tuple[dict[int, int], int, int] | None]:
+        """Each filling as often as it can be used, and then each of them fewer times."""
         lengths = sorted(x for x, n in left.items() if n)
-        for chosen in _fillings(lengths[-1], lengths, left, capacity, spare, most=8):
-            empty = capacity - sum(x * n for x, n in chosen.items())
-            times = min(left[x] // n for x, n in chosen.items())
-            yield chosen, min(times, spare // empty) if empty else times, empty
-
-    plan, stack = [], [(branches(waste), waste)]
+        for fewer in (False, True):
+            for chosen in _fillings(lengths[-1], lengths, left, capacity, spare):
+                if chosen is None:
+                    yield None
+                    continue
+                empty = capacity - sum(x * n for x, n in chosen.items())
+                times = min(left[x] // n for x, n in chosen.items())
+                times = min(times, spare // empty) if empty else times
+                if not fewer or times == 1:
+                    yield None if fewer else (chosen, times, empty)
+                else:
+                    yield from ((chosen, n, empty) for n in range(times - 1, 0, -1))
+
+    plan, stack = [], [[branches(waste), waste, 0]]
     while stack and nodes:
         nodes -= 1
-        options, spare = stack[-1]
-        step = next(options, None)
+        level = stack[-1]
+        options, spare, tried = level
+        if options is None:
+            options = level[0] = islice(branches(spare), tried, None)
+        step = next(options, ())
+        level[2] += 1
         if step is None:
+            continue
+        if not step:
             stack.pop()
             if plan:
                 chosen, times = plan.pop()
@@ -200,7 +224,9 @@ def _complete(counts: dict[int, int], capacity: int, waste: int, nodes: int) ->
             left[x] -= n * times
         if not any(left.values()):
             return plan
-        stack.append((branches(spare - empty * times), spare - empty * times))
+        stack.append([branches(spare - empty * times), spare - empty * times, 0])
+        if len(stack) > _OPEN_LEVELS:  # one takes up to 2 MB; it is made anew if the search comes back to it
+            stack[-_OPEN_LEVELS - 1][0] = None
     return None
 
 

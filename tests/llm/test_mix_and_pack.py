@@ -100,3 +100,10 @@ def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
         ids = plain.encode(text, add_special_tokens=False).ids
         assert encode(text) == struct.pack(f"<{len(ids)}I", *ids)
         assert len(encode.seen) < 15
+
+
+def test_search_tries_other_fillings_without_waste():
+    counts = {6: 1, 5: 2, 4: 5, 3: 2}
+    plan = plan_bins(counts, 14)
+    assert sum(times for _, times in plan) == 3
+    assert {x: sum(chosen.get(x, 0) * times for chosen, times in plan) for x in counts} == counts
