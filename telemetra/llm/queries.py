@@ -23,6 +23,8 @@ MIX_SHARE = 1.5
 MIX_WEIGHTS = (3, 1, 2)
 SEQUENCE_LENGTH = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: The usual cut-off for Mahalanobis distances: of normal texts, one in a thousand is lost.
+OUTLIER_CHANCE = 1e-3
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +125,6 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality statistics of each document and whether it is kept."""
     counted = _documents(spark, tables_dir).select("doc_id", "lang", "source", text_statistics("text").alias("counts"))
     rows = stored(counted.select("doc_id", "lang", "source", "counts.*").withColumn("base_failed", breaks_rules()), "statistics")
-    judged = flag_outliers(rows, statistic_vector(), ["lang", "source"], ~F.col("base_failed"))
+    judged = flag_outliers(rows, statistic_vector(), ["lang", "source"], ~F.col("base_failed"), OUTLIER_CHANCE)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & ~F.col("outlier")).alias("kept"), "lang", "source")
