@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.common import WORD, stored
+from telemetra.llm.conversation_trie import end_list_digests, end_lists, trie_nodes, whole_sequences
 from telemetra.llm.exact_dedup import DigestIndex
 from telemetra.llm.html_text import example_pages, extract_main_text, fit_page_model
 from telemetra.llm.language_id import detect_language, fit_language_model
 from telemetra.llm.mixing import plan_mix, share_out
 from telemetra.llm.packing import pack_documents
+from telemetra.llm.periodic_runs import collapse_runs
 from telemetra.llm.pii import PATTERN_KINDS, find_personal_data, fit_personal_data, labelled_sentences
 from telemetra.llm.quality import breaks_rules, flag_outliers, statistic_vector, text_statistics
 from telemetra.llm.repeats import remove_repeats
@@ -128,3 +130,26 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = flag_outliers(rows, statistic_vector(), ["lang", "source"], ~F.col("base_failed"), OUTLIER_CHANCE)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & ~F.col("outlier")).alias("kept"), "lang", "source")
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """The runs of each text: how many, the one with the most periods, and digests of all runs and of the text without repeats.
+
+    Takes doc_id and text. Of runs with equally many periods the first counts, and there the one with the smaller period.
+    """
+    runs = F.col("periodic.runs")
+    most = F.array_min(F.transform(runs, lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs.select("doc_id", "text")).withColumns({"most": most, "lines": F.array_join(lines, "")})
+    return found.select("doc_id", F.size(runs).cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
+                        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each common beginning of conversations with what storing it once saves, and a digest of those that end there."""
+    whole = whole_sequences(turns, conversations)
+    nodes = trie_nodes(whole).join(end_list_digests(end_lists(whole)), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+                        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
