@@ -19,6 +19,7 @@ from telemetra.llm.pii import PATTERN_KINDS, find_personal_data, fit_personal_da
 from telemetra.llm.quality import breaks_rules, flag_outliers, statistic_vector, text_statistics
 from telemetra.llm.repeats import remove_repeats
 from telemetra.llm.simhash import near_duplicates
+from telemetra.llm.token_blocks import read_tokens, write_tokens
 from telemetra.session import new_work_dir
 
 MIX_SHARE = 1.5
@@ -95,6 +96,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, tables_dir), tokenizer_path(), SEQUENCE_LENGTH)
 
 
+def compressed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in the compressed token table of the corpus, with a checksum of what is read back."""
+    folder = new_work_dir(spark, "tokens")
+    write_tokens(_documents(spark, tables_dir), folder, tokenizer_path())
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages of 13 words or more that an earlier one has."""
     found = remove_repeats(_documents(spark, tables_dir).select("doc_id", "text"), min_words=13)
