@@ -7,11 +7,15 @@ is appended, so each digest has one row that names the document that stays.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.sources import fs
+
+#: An empty file beside the data, which Spark doesn't read, tells the number of buckets.
+_BUCKETS_FILE = "_buckets_"
 _COLUMNS = "digest string, batch string, keep_id long, group_size long"
 
 
@@ -24,13 +28,19 @@ class DigestIndex:
     """The digests of all texts seen so far, kept under ``location``.
 
     Open the same location again to go on with the index in another session.
-    ``buckets`` is fixed when the index is first made.
+    ``buckets`` is fixed when the index is first made; another number is an
+    error later on, since its rows would no longer meet those of the same text.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int):
         self.spark, self.location, self.buckets = spark, location, buckets
-        self.table = f"text_digests_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE TABLE {self.table} ({_COLUMNS}) USING parquet "
+        made = [int(name[len(_BUCKETS_FILE):]) for name in fs.list_names(spark, location) if name.startswith(_BUCKETS_FILE)]
+        if made and made != [buckets]:
+            raise ValueError(f"the index at {location} has {made[0]} buckets, not {buckets}")
+        self.table = f"text_digests_{hashlib.md5(location.encode()).hexdigest()}"
+        fs.mkdirs(spark, location)
+        fs.touch(spark, f"{location}/{_BUCKETS_FILE}{buckets}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({_COLUMNS}) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'")
 
     def add(self, docs: DataFrame, batch: str, text: str = "text", doc_id: str = "doc_id") -> None:

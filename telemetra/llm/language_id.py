@@ -23,6 +23,8 @@ _BLOCK = 1 << 18
 _GROUP_CHARS = 1 << 21
 #: N-grams overlap, so their evidence isn't independent; a text counts as at most so many independent ones.
 _EVIDENCE = 60
+#: So many texts are taken out of Arrow at a time.
+_TEXTS = 500
 _letters: np.ndarray | None = None
 
 
@@ -151,10 +153,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(model.log_prob)
     languages = [*model.languages, UNDETERMINED]
 
-    @F.arrow_udf("struct<language:string,probability:double>")
-    def detected(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
-        log_prob = shared.value
+    def judged(texts: list[str], log_prob: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best, sure = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
         known = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
         if log_prob.shape[1] and known.any():
@@ -163,6 +162,12 @@ def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
             best[known] = evidence.argmax(axis=1)
             sure[known] = 1 / odds.sum(axis=1)
+        return best, sure
+
+    @F.arrow_udf("struct<language:string,probability:double>")
+    def detected(column: pa.Array) -> pa.Array:
+        parts = [judged([t.as_py() or "" for t in column.slice(at, _TEXTS)], shared.value) for at in range(0, max(1, len(column)), _TEXTS)]
+        best, sure = (np.concatenate(p) for p in zip(*parts))
         names = pa.array(languages, pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(sure)], ["language", "probability"])
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 #: Documents are ordered by a seeded rank of 36 bits, which is searched 12 bits at a time.
 _RANKS = 1 << 36
 _STEPS = (1 << 24, 1 << 12, 1)
-_CLOSING_PICKS = 3
+_CLOSING_PICKS = 4
+#: Documents that may change places at the end: the shortest of each remainder of their size.
+_REMAINDERS = 64
 
 
 def share_out(sizes: dict, weights: dict, total: float, max_passes: int = 2) -> dict:
@@ -96,16 +98,19 @@ def _number(pattern: Column, values: dict[tuple, int], default: int) -> Column:
     return _by_pattern(pattern, {p: F.lit(v).cast("long") for p, v in values.items()}, F.lit(default).cast("long"))
 
 
-def _is_picked(pattern: Column, rank: Column, cut: dict[tuple, int], extra: dict[tuple, list[int]]) -> Column:
-    singles = {p: F.array(*map(F.lit, r)).cast("array<long>") for p, r in extra.items() if r}
-    return (rank < _number(pattern, cut, 0)) | F.array_contains(_by_pattern(pattern, singles, F.array().cast("array<long>")), rank)
+def _is_picked(pattern: Column, rank: Column, cut: dict[tuple, int], changed: dict[tuple, set[int]]) -> Column:
+    """Whether a rank is below its pattern's cut, or the other way round for those that were changed."""
+    singles = {p: F.array(*map(F.lit, sorted(r))).cast("array<long>") for p, r in changed.items() if r}
+    return (rank < _number(pattern, cut, 0)) != F.array_contains(_by_pattern(pattern, singles, F.array().cast("array<long>")), rank)
 
 
-def _pick(keyed: DataFrame, gaps: dict[tuple, int]) -> tuple[dict[tuple, int], dict[tuple, list[int]]]:
-    """Fill each pattern's gap with whole documents: all ranks below a cut, and a few single ones beyond it.
+def _pick(keyed: DataFrame, gaps: dict[tuple, int]) -> tuple[dict[tuple, int], dict[tuple, set[int]]]:
+    """Fill each pattern's gap with whole documents: all ranks below a cut, but for a few single changes.
 
     The cut is where the running sum of sizes would pass the gap. What is left
-    then is closed by the documents whose size comes nearest to it.
+    then is closed by adding the document whose size comes nearest to it, or,
+    where this was too much, by dropping one, as long as either comes closer.
+    At last one document may take another's place.
     """
     pattern, rank = F.col("pattern"), F.col("rank")
     cut, left = dict.fromkeys(gaps, 0), dict(gaps)
@@ -125,18 +130,29 @@ def _pick(keyed: DataFrame, gaps: dict[tuple, int]) -> tuple[dict[tuple, int], d
                     break
                 left[p] -= amount
         width = step
-    extra: dict[tuple, list[int]] = {p: [] for p in gaps}
+    changed: dict[tuple, set[int]] = {p: set() for p in gaps}
     for _ in range(_CLOSING_PICKS):
-        room = _number(pattern, {p: n for p, n in left.items() if n > 0}, 0)
-        free = ~_is_picked(pattern, rank, cut, extra)
-        nearest = (keyed.where(free & (F.col("size") < 2 * room)).groupBy("pattern")
-                   .agg(F.min(F.struct(F.abs(room - F.col("size")).alias("off"), "rank", "size")).alias("best")).collect())
+        room = _number(pattern, left, 0)
+        fits = (_is_picked(pattern, rank, cut, changed) == (room < 0)) & (F.col("size") < 2 * F.abs(room))
+        nearest = (keyed.where(fits).groupBy("pattern")
+                   .agg(F.min(F.struct(F.abs(F.abs(room) - F.col("size")).alias("off"), "rank", "size")).alias("best")).collect())
         for r in nearest:
-            extra[tuple(r["pattern"])].append(r["best"]["rank"])
-            left[tuple(r["pattern"])] -= r["best"]["size"]
+            p, best = tuple(r["pattern"]), r["best"]
+            changed[p] ^= {best["rank"]}
+            left[p] += best["size"] if left[p] < 0 else -best["size"]
         if not nearest:
             break
-    return cut, extra
+    off = _number(pattern, left, 0) != 0
+    short = (keyed.where(off).groupBy("pattern", _is_picked(pattern, rank, cut, changed).alias("picked"), (F.col("size") % _REMAINDERS).alias("rest"))
+             .agg(F.min(F.struct("size", "rank")).alias("doc")).collect())  # at most 128 rows a pattern
+    swaps: dict[tuple, tuple[list, list]] = {}
+    for r in short:
+        swaps.setdefault(tuple(r["pattern"]), ([], []))[r["picked"]].append(tuple(r["doc"]))
+    for p, (free, picked) in swaps.items():
+        distance, _, *ranks = min(((abs(left[p] - a + b), a, x, y) for a, x in free for b, y in picked), default=(abs(left[p]), 0))
+        if distance < abs(left[p]):
+            changed[p] ^= set(ranks)
+    return cut, changed
 
 
 def plan_mix(docs: DataFrame, quotas: dict, sources: str = "sources", size: str = "size", doc_id: str = "doc_id",
@@ -157,6 +173,6 @@ def plan_mix(docs: DataFrame, quotas: dict, sources: str = "sources", size: str
     keyed = docs.select(pattern.alias("pattern"), length.alias("size"), rank.alias("rank")).where("size > 0 and pattern is not null")
     patterns = {tuple(r["pattern"]): r["size"] for r in keyed.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     wanted = route(patterns, quotas, max_passes)
-    cut, extra = _pick(keyed, {p: wanted[p] % n for p, n in patterns.items()})
-    passes = _number(pattern, {p: wanted[p] // n for p, n in patterns.items()}, 0) + _is_picked(pattern, rank, cut, extra).cast("long")
+    cut, changed = _pick(keyed, {p: wanted[p] % n for p, n in patterns.items()})
+    passes = _number(pattern, {p: wanted[p] // n for p, n in patterns.items()}, 0) + _is_picked(pattern, rank, cut, changed).cast("long")
     return F.when(length > 0, passes).otherwise(0).cast("int")

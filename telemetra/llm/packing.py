@@ -23,8 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from telemetra.llm.common import stored
 
-#: Words whose ids are kept, about 200 MB. When there are more, the first of them stay: frequent words come early.
-_CACHED_WORDS, _STAYING_WORDS = 600_000, 240_000
+#: Words whose ids a worker keeps, about 330 bytes each. When there are more, the first 40% of them stay: frequent words come early.
+KEPT_WORDS = 800_000
 #: Levels of the packing search whose fillings are kept open.
 _OPEN_LEVELS = 32
 _MARKS = string.punctuation.replace("'", "")
@@ -43,6 +43,9 @@ class _WordIds(dict):
         self.letters = frozenset(letters)
 
     def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():
+            self[word] = ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+            return ids
         # Letters and the marks after them are never in one token. An apostrophe may make a token with letters.
         core = word.rstrip(_MARKS)
         if not core or not self.letters.issuperset(core):
@@ -69,29 +72,31 @@ class WordEncoder:
     Ids are kept per word, as most words of a text have been seen before.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.seen = _WordIds(Tokenizer.from_file(path))
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit little-endian integers."""
-        if len(self.seen) > _CACHED_WORDS:
-            self.seen.forget_newest(_STAYING_WORDS)
+        if len(self.seen) > self.kept_words:
+            self.seen.forget_newest(self.kept_words * 2 // 5)
         # str.split() also cuts at four control characters, which are text to the tokenizer.
         odd = "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text
         words = text.split(" ") if odd else text.split()
         return b"".join(map(self.seen.__getitem__, words))
 
 
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, kept_words: int = KEPT_WORDS) -> WordEncoder:
     """The encoder of this Python worker for a tokenizer file."""
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
+    _encoders[path].kept_words = kept_words
     return _encoders[path]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, separator: int, text: str = "text",
-                 doc_id: str = "doc_id") -> DataFrame:
+                 doc_id: str = "doc_id", kept_words: int = KEPT_WORDS) -> DataFrame:
     """Tokenise whole texts, end each with the separator id and cut those over ``capacity`` into pieces of that length.
 
     Returns doc_id, piece (from 0), start, length and ids_crc32. A null text is
@@ -102,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, separator: int,
 
     @F.arrow_udf("array<struct<length:int,crc:long>>")
     def cut(column: pa.Array) -> pa.Array:
-        encode = word_encoder(tokenizer)
+        encode = word_encoder(tokenizer, kept_words)
         offsets, lengths, sums = [0], [], []
         for value in column:
             ids = encode(value.as_py() or "") + end
@@ -282,6 +287,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, separator: int = 1, text: str = "text",
-                   doc_id: str = "doc_id") -> DataFrame:
-    """Tokenise documents and pack them into sequences of at most ``capacity`` ids."""
-    return pack(stored(token_pieces(docs, tokenizer, capacity, separator, text, doc_id), "pieces"), capacity)
+                   doc_id: str = "doc_id", kept_words: int = KEPT_WORDS) -> DataFrame:
+    """Tokenise documents and pack them into sequences of at most ``capacity`` ids.
+
+    Each Python worker keeps the ids of up to ``kept_words`` words; fewer take
+    less memory and more time.
+    """
+    return pack(stored(token_pieces(docs, tokenizer, capacity, separator, text, doc_id, kept_words), "pieces"), capacity)

@@ -7,6 +7,7 @@ numpy batches.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from itertools import chain
@@ -91,6 +92,12 @@ Monsieur le président est parti. Madame est servie.
 """
 
 
+#: What stands around a key in a text, and whether the key is a secret.
+KEYS = [('and then token = "', True, '" in the file'), ('token = "', True, '"'), ("api_key = '", True, "' # mine"), ('He wrote secret = "', True, '" there.'),
+        ("The password is ", True, " for now."), ('{"access_token": "', True, '"}'), ("Der Code token = ", True, " ist geheim"), ("See commit ", False, " for the change."),
+        ("commit ", False, " was wrong"), ("The checksum sha256 ", False, " is right")]
+
+
 def labelled_sentences(spark: SparkSession) -> DataFrame:
     """The small table that comes with the library: text and spans (kind, start, end)."""
     rows = []
@@ -102,6 +109,10 @@ def labelled_sentences(spark: SparkSession) -> DataFrame:
                 spans.append((kind, len(text), len(text) + len(inside)))
                 text += inside
         rows.append((text, spans))
+    # Keys for machines look random; those of program versions are no secrets.
+    for i, (before, kind, after) in enumerate(KEYS * 3):
+        key = hashlib.sha256(f"{i}".encode()).hexdigest()[:(40, 32, 64)[i % 3]]
+        rows.append((before + key + after, [("secret", len(before), len(before) + len(key))] if kind else []))
     # Lists and stutters of capital words name nobody, however long they are.
     rows += [(f"{word} " * 40 + after, []) for word in ("Stone", "Und", "Éeau.", "Nd,", "Is") for after in ("of it", "Der Wald.")]
     return spark.createDataFrame(rows, "text string, spans array<struct<kind:string,start:int,end:int>>")
@@ -118,17 +129,18 @@ class _Shapes(dict):
 
 _SHAPES = _Shapes()
 _SAME_LETTERS = re.compile(r"([Xx])\1+")
+_SWITCH = re.compile(r"9(?=[Xx])|[Xx](?=9)")
 
 
 def _word_class(word: str) -> tuple[str, str, bool]:
     """All that the field looks at in a word: its shape, its letters, and whether a mark ends it."""
     core = word.strip(_EDGE)
-    return _SAME_LETTERS.sub(r"\1", core[:40].translate(_SHAPES)), core.lower(), word[-1] in ".,;:!?"
+    return _SAME_LETTERS.sub(r"\1", core.translate(_SHAPES)), core.lower(), word[-1] in ".,;:!?"
 
 
 def _word_features(shape: str, letters: str, ends: bool) -> list[str]:
     return ["any", f"shape {shape}", f"short {re.sub(r'(.)\1+', r'\1', shape)}", f"word {letters}", f"ends {ends}",
-            f"digits {min(9, shape.count('9'))}"]
+            f"digits {min(9, shape.count('9'))}", f"mixed {min(4, len(_SWITCH.findall(shape)) // 3)}"]
 
 
 def _near(features: list[str], offset: int) -> list[str]:

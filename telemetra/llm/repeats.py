@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.common import utf8
 
-_SEED_WORDS = 5
+_SEED_WORDS = 4
 _BATCH_WORDS = 1 << 19
 _P = np.uint64(0x9E3779B97F4A7C15)
 _Q = np.uint64(0xC2B2AE3D27D4EB4F)
-_SEEDS = "seed long, doc_id long, row long, place long, windows binary"
+#: Seeds only bring windows together, so half a hash will do for them, and for telling rows of one id apart.
+_SEEDS = "seed int, doc_id long, row int, place long, windows binary"
 
 
 def _rolling(words: np.ndarray, n: int) -> np.ndarray:
@@ -81,7 +82,7 @@ def _seeds(ids: np.ndarray, rows: np.ndarray, words: list[list[bytes]], min_word
     payload = window[~settled].astype("<u8").tobytes()
     owner = doc[begin]
     return pa.RecordBatch.from_arrays([
-        pa.array(np.where(done, rows[owner], short[at[begin]].view(np.int64))), pa.array(ids[owner]), pa.array(rows[owner]),
+        pa.array(np.where(done, rows[owner], short[at[begin]].astype(np.uint32).view(np.int32)).astype(np.int32)), pa.array(ids[owner]), pa.array(rows[owner]),
         pa.array(_places(whole[begin] - starts[owner], count)),
         pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(payload)]),
     ], ["seed", "doc_id", "row", "place", "windows"])
@@ -115,7 +116,7 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = np.diff(np.frombuffer(batch.column(4).buffers()[1], dtype=np.int32)[batch.column(4).offset:][:len(seed) + 1]) // 8
         settled = size == 0
         if settled.any():
-            yield pa.RecordBatch.from_arrays([pa.array(rows[settled]), pa.array(place[settled])], ["row", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[settled]), pa.array(rows[settled]), pa.array(place[settled])], ["doc_id", "row", "place"])
         windows = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype="<u8")
         if not len(windows):
             continue
@@ -133,8 +134,8 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = repeated[begin]
         begin, count = begin[keep], count[keep]
         within = begin - (np.cumsum(size) - size)[row[begin]]
-        yield pa.RecordBatch.from_arrays([pa.array(rows[row[begin]]), pa.array(_places((place[row[begin]] >> 32) + within, count))],
-                                         ["row", "place"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[row[begin]]), pa.array(rows[row[begin]]), pa.array(_places((place[row[begin]] >> 32) + within, count))],
+                                         ["doc_id", "row", "place"])
 
 
 def _covered(places: np.ndarray, n: int, min_words: int) -> np.ndarray:
@@ -159,11 +160,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, text: str = "text", doc
     if min_words < _SEED_WORDS:
         raise ValueError(f"min_words must be at least {_SEED_WORDS}")
     ids = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    row = F.xxhash64(F.col(doc_id), F.col(text))
+    row = F.hash(F.col(text))
     seeds = docs.select(ids.alias("id"), row.alias("row"), utf8(text).alias("text")).mapInArrow(
         lambda batches: _all_seeds(batches, min_words), _SEEDS)
-    found = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id").mapInArrow(_extended, "row long, place long")
-    places = found.groupBy(F.col("row").alias("__row")).agg(F.collect_list("place").alias("__places"))
+    found = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id").mapInArrow(_extended, "doc_id long, row int, place long")
+    places = found.groupBy(F.col("doc_id").alias("__id"), F.col("row").alias("__row")).agg(F.collect_list("place").alias("__places"))
 
     @F.arrow_udf("struct<kept:string,n_words:long,n_removed:long,spans:array<struct<first:long,words:long>>>")
     def removed(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -182,5 +183,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, text: str = "text", doc
         return pa.array(out, pa.struct([("kept", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
                                         ("spans", pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64())])))]))
 
-    joined = docs.withColumn("__key", row).join(places, F.col("__key") == F.col("__row"), "left")
-    return joined.withColumn(output, removed(utf8(text), F.col("__places"))).drop("__key", "__row", "__places")
+    joined = docs.withColumns({"__key": ids, "__text": row}).join(places, (F.col("__key") == F.col("__id")) & (F.col("__text") == F.col("__row")), "left")
+    return joined.withColumn(output, removed(utf8(text), F.col("__places"))).drop("__key", "__text", "__id", "__row", "__places")

@@ -45,6 +45,17 @@ def test_later_batches_bring_only_new_texts(spark):
     assert index.first_seen(first.limit(0), "third").count() == 0
 
 
+def test_an_index_keeps_its_number_of_buckets(spark):
+    location = new_work_dir(spark, "test-index")
+    docs = frame(spark, ODD)
+    DigestIndex(spark, location, 8).add(docs, "first")
+    with pytest.raises(ValueError, match="8 buckets"):
+        DigestIndex(spark, location, 4)
+    again = DigestIndex(spark, location, 8)
+    again.add(docs, "second")
+    assert again.copies(docs).count() == len(ODD)
+
+
 def plain_fingerprint(text, k=3):
     import re
     words = re.findall(WORD, "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))

@@ -42,7 +42,7 @@ def test_mix_comes_near_each_target(spark):
     assert len(found) == len(rows)
     for source in ("x", "y", None):
         taken = sum((r.size or 0) * r.passes for r in found if r.source == source)
-        assert abs(taken - wanted[source]) <= 5
+        assert abs(taken - wanted[source]) <= 1
     assert all(0 <= r.passes <= 2 for r in found)
     key = lambda r: (r.doc_id or -1, r.source or "", r.size or 0, r.passes)
     assert sorted(map(key, found)) == sorted(map(key, mixed()))
@@ -92,10 +92,8 @@ def test_sequences_are_gapless_and_hold_the_ids(spark):
     assert pack_documents(docs.limit(0), tokenizer_path()).count() == 0
 
 
-def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
-    monkeypatch.setattr(packing, "_CACHED_WORDS", 5)
-    monkeypatch.setattr(packing, "_STAYING_WORDS", 2)
-    encode, plain = packing.WordEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+def test_ids_stay_right_when_words_are_forgotten():
+    encode, plain = packing.WordEncoder(tokenizer_path(), kept_words=5), Tokenizer.from_file(tokenizer_path())
     for text in ["One, two; ONE", "Ångström été. ÉTÉ", "three four five six", "one Two!? it's", "One, two; six"] * 2:
         ids = plain.encode(text, add_special_tokens=False).ids
         assert encode(text) == struct.pack(f"<{len(ids)}I", *ids)

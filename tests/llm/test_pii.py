@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from telemetra.llm.crf import fit_chains, viterbi
-from telemetra.llm.pii import PATTERN_KINDS, find_personal_data, fit_personal_data, labelled_sentences, pattern_spans
+from telemetra.llm.pii import PATTERN_KINDS, _word_class, find_personal_data, fit_personal_data, labelled_sentences, pattern_spans
 
 
 def plain_spans(text):
@@ -81,6 +81,7 @@ def model(spark):
     ("Der Brief von Frau Erika Klein ist da.", {"name:Frau Erika Klein"}),
     ("Her SSN is 321-54-9876, he said.", {"national_id:321-54-9876"}),
     ("Send it to IBAN DE44 5001 0517 5407 3249 31 now", {"account:DE44 5001 0517 5407 3249 31"}),
+    ('Und dann token = "0f3c9e7714aab2d94c5e81f06b7d2a93c4e5f601" im Text', {"secret:0f3c9e7714aab2d94c5e81f06b7d2a93c4e5f601"}),
     ("Stone Stone Stone Stone. Tor Tor Tor tor. Under the Old Public License, of", set()),
     ("Wald " * 70 + "in", set()),
     ("The tree was green. It had 12 leaves. Is the of", set()),
@@ -92,3 +93,7 @@ def test_field_adds_what_has_no_pattern(spark, model, text, wanted):
         assert {f"{s.kind}:{text[s.start:s.end]}" for s in row.personal_data} == wanted
         assert all(s.by_pattern == (s.kind in PATTERN_KINDS) for s in row.personal_data)
     assert find_personal_data(docs.limit(0), model).count() == 0
+
+
+def test_long_words_are_looked_at_whole():
+    assert _word_class("a" * 50 + "1")[0] == "x9"
