@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which is
 written before the next stage reads it. All but the last return the columns of
-``docs``.
+``docs``, whatever further ones it has; only names that begin with two
+underscores are reserved.
 """
 
 from __future__ import annotations
@@ -19,11 +20,22 @@ from telemetra.llm.queries import SEQUENCE_LENGTH, source_targets, tokenizer_pat
 from telemetra.llm.simhash import near_duplicates
 from telemetra.session import new_work_dir
 
+#: The workers also hold what the stages before have loaded, so few words are kept.
+KEPT_WORDS = 100_000
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or letters."""
-    found = detect_language(docs, fit_language_model(docs), prediction="detected", score="certainty")
-    return found.where(F.col("detected") != UNDETERMINED).select(*docs.columns)
+    """Name the language of documents that lack it, and drop those that have none: without text or letters.
+
+    Where no document names its language there is nothing to learn from, and
+    ``lang`` stays null.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = fit_language_model(written)
+    if not model.languages:
+        return written
+    found = detect_language(written, model, prediction="__lang", score="__certainty").where(F.col("__lang") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,24 +47,24 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    keyed = docs.withColumn("near_key", F.struct("doc_id", text_digest("text").alias("digest")))
-    groups = near_duplicates(keyed, doc_id="near_key", shingle=3, max_bits=2)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("near_key"))
-    return keyed.join(others, "near_key", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("__near_key", F.struct("doc_id", text_digest("text").alias("digest")))
+    groups = near_duplicates(keyed, doc_id="__near_key", shingle=3, max_bits=2)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__near_key"))
+    return keyed.join(others, "__near_key", "left_anti").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring the sources to their target weights: documents are left out, kept or repeated."""
-    sized = docs.withColumns({"mix_size": word_count("text"), "mix_sources": F.array("source")})
-    sizes = stored(sized.select("doc_id", "source", F.col("mix_size").alias("size"), "mix_size", "mix_sources"), "sizes")
+    sized = docs.withColumns({"__size": word_count("text"), "__sources": F.array("source")})
+    sizes = stored(sized.select("doc_id", "source", F.col("__size").alias("size"), "__size", "__sources"), "sizes")
     targets = {s: target for s, (_, target) in source_targets(sizes).items()}
-    passes = plan_mix(sizes, targets, sources="mix_sources", size="mix_size")
-    return sized.withColumn("mix_pass", F.explode(F.array_repeat(F.lit(1), passes))).select(*docs.columns)
+    passes = plan_mix(sizes, targets, sources="__sources", size="__size")
+    return sized.withColumn("__pass", F.explode(F.array_repeat(F.lit(1), passes))).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the mix and lay it out in sequences of 4096 tokens."""
-    return pack_documents(docs, tokenizer_path(), SEQUENCE_LENGTH)
+    return pack_documents(docs, tokenizer_path(), SEQUENCE_LENGTH, kept_words=KEPT_WORDS)
 
 
 STAGES = [
