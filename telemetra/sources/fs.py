@@ -3,6 +3,8 @@ HDFS or object-store URIs alike."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +51,33 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def folders_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*`` for any name, without scheme and host."""
+    fs, p = _fs_and_path(spark, pattern)
+    return sorted(str(s.getPath().toUri().getPath()) for s in fs.globStatus(p) or [])
+
+
+def publish_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small text file that appears whole or not at all; fails if it exists already."""
+    fs, p = _fs_and_path(spark, path)
+    _, unfinished = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
+    out.write("\n".join(lines).encode())
+    out.close()
+    if fs.exists(p) or not fs.rename(unfinished, p):
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_and_path(spark, path)
+    with_text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+    stream = fs.open(p)
+    try:
+        return str(with_text.toString(stream, "UTF-8")).splitlines()
+    finally:
+        stream.close()
+
+
 def parent_and_name(path: str) -> tuple[str, str]:
     stripped = path.rstrip("/")
     cut = stripped.rfind("/")

@@ -11,28 +11,75 @@ replay after a failure is harmless:
 * keyed state (positions, the truck dimension): the next state goes to a new
   version folder and readers take the newest complete one
   (:func:`write_version` / :func:`read_current`);
-* range-replaced aggregates: dynamic overwrite of the touched partitions only
-  (:func:`overwrite_partitions`).
+* range-replaced aggregates: the next state of the touched partitions is
+  written beside the present one and published at once (:class:`Replacement` /
+  :func:`scan_published`), so readers see a table before or after a change.
+
+Rows of landed files that turn out to be bad are withdrawn by naming the files
+(:func:`withdraw_files`): every reader leaves them out from then on, and streams
+that follow the table see no file rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemetra.operators.joins import broadcast_if_small
 from telemetra.sources import fs
 
 VERSION_PREFIX = "v"
+SOURCE_FILE = "_source_file"
+_WITHDRAWN = T.StructType([T.StructField(SOURCE_FILE, T.StringType())])
+
+
+def _withdrawn_list(path: str) -> str:
+    return f"{path}/_withdrawn"  # Spark doesn't read folders whose names begin with an underscore
+
+
+def withdrawn_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed files whose rows no longer belong to the table."""
+    return read_current(spark, _withdrawn_list(path), _WITHDRAWN)
+
+
+def withdrawn_version(spark: SparkSession, path: str) -> int:
+    """How often files have been withdrawn from the table."""
+    return current_version(spark, _withdrawn_list(path)) or 0
 
 
-def scan_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
+def withdraw_files(files: DataFrame, path: str) -> bool:
+    """Hide the rows of ``files`` (_source_file) from all readers of a table; False when they were hidden before."""
+    known = withdrawn_files(files.sparkSession, path)
+    new = files.select(SOURCE_FILE).distinct().join(known, SOURCE_FILE, "left_anti").checkpoint()
+    if new.isEmpty():
+        return False
+    write_version(known.union(new), _withdrawn_list(path))
+    return True
+
+
+def _remaining(df: DataFrame, path: str) -> DataFrame:
+    """``df``, read from the table at ``path``, without the rows of withdrawn files."""
+    spark = df.sparkSession
+    if not withdrawn_version(spark, path):
+        return df
+    return df.join(broadcast_if_small(withdrawn_files(spark, path))[0], SOURCE_FILE, "left_anti")
+
+
+def scan_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None,
+               withdrawn: bool = False) -> DataFrame:
     """Current contents of a Parquet table with a declared schema; empty when the table does not exist yet.
 
     Declaring the schema avoids inference and keeps the plan stable; ``columns``
-    projects so that only those columns are read.
+    projects so that only those columns are read. With ``withdrawn`` the rows of
+    withdrawn files are read as well.
     """
     if fs.exists(spark, path):
         df = spark.read.schema(schema).parquet(path)
+        df = df if withdrawn else _remaining(df, path)
     else:
         df = spark.createDataFrame([], schema)
     return df.select(*columns) if columns else df
@@ -58,7 +105,7 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     if fs.is_file(spark, path):
         folder, name = fs.parent_and_name(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return _remaining(reader.parquet(path), path).select(*schema.names)
 
 
 def append_once(df: DataFrame, table_path: str, stream_name: str, batch_id: int, replace: bool = True) -> int:
@@ -74,14 +121,19 @@ def append_once(df: DataFrame, table_path: str, stream_name: str, batch_id: int,
 
 
 def scan_batched_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of a table written with :func:`append_once`, in the declared columns."""
+    """Rows of a table written with :func:`append_once`, in the declared columns.
+
+    Batches stored before a column was declared have NULL in it.
+    """
     if not fs.has_data_files(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return _remaining(df, path).select(*schema.names)
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    """Append to a partitioned table in files of a sensible size: rows of one partition meet before the write."""
+    df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -93,6 +145,51 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
+class Replacement:
+    """The next state of some partitions of a table, which readers see only once it is complete.
+
+    Its files go to new folders, ``<partition>/state=<id>``. Publishing writes one
+    small file that lists the folders of the whole table; a job that stops before
+    leaves folders that nobody reads. Two jobs that publish at the same time
+    don't mix: the second one fails.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_cols: list[str]):
+        self.spark, self.root, self.columns = spark, root, partition_cols
+        self.before = _last_list(spark, root)
+        self.state = uuid.uuid4().hex
+
+    def add(self, df: DataFrame) -> None:
+        """Write rows of the next state; call it as often as needed."""
+        append_partitioned(df.withColumn("state", F.lit(self.state)), f"{self.root}/data", [*self.columns, "state"])
+
+    def publish(self, partitions: Collection[str]) -> None:
+        """Let what was written take the place of ``partitions`` (``column=value/column=value``); those without rows are gone."""
+        number, present = self.before
+        written = fs.folders_like(self.spark, f"{self.root}/data/{'*/' * len(self.columns)}state={self.state}")
+        new = ["/".join(path.split("/")[-len(self.columns) - 1:]) for path in written]
+        kept = [path for path in present if path.rpartition("/")[0] not in partitions]
+        fs.publish_lines(self.spark, f"{self.root}/published/{number + 1:08d}", sorted(kept + new))
+
+
+def _last_list(spark: SparkSession, root: str) -> tuple[int, list[str]]:
+    """Number and folders of the published state; 0 and none before the first."""
+    numbers = [int(name) for name in fs.list_names(spark, f"{root}/published") if name.isdigit()]
+    if not numbers:
+        return 0, []
+    return max(numbers), fs.read_lines(spark, f"{root}/published/{max(numbers):08d}")
+
+
+def scan_published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The published state of a table kept by :class:`Replacement`; empty before the first."""
+    _, folders = _last_list(spark, root)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    with_state = T.StructType([*schema.fields, T.StructField("state", T.StringType())])
+    data = f"{root}/data"
+    return spark.read.schema(with_state).option("basePath", data).parquet(*(f"{data}/{f}" for f in folders)).select(*schema.names)
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in fs.list_names(spark, root):
@@ -136,8 +233,6 @@ def append_batches_once(df: DataFrame, table_path: str, stream_name: str, batch_
     Only the folders of the batches present in ``df`` are replaced, so writing
     the same batches again leaves one copy of each.
     """
-    from pyspark.sql import functions as F
-
     out = df.withColumn("stream", F.lit(stream_name)).withColumnRenamed(batch_col, "batch_id")
     overwrite_partitions(out, table_path, ["stream", "batch_id"])
 

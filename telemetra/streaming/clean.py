@@ -36,12 +36,11 @@ def stored_keys_for_dates(spark: SparkSession, silver_path: str, dates: list) ->
 
 def insert_clean_batch(spark: SparkSession, valid: DataFrame, silver_path: str) -> None:
     """Insert-only write of valid pings into the partitioned clean table."""
-    deduped = quality.keep_first(valid, quality.CLEAN_KEY, quality.CLEAN_SURVIVOR_ORDER) \
-        .withColumn("event_date", utc_date("event_ts"))
     # A batch spans a bounded number of days; their list prunes the stored side to those partitions.
-    dates = [r[0] for r in deduped.select("event_date").distinct().collect()]
+    dates = [r[0] for r in valid.select(utc_date("event_ts")).distinct().collect()]
     if not dates:
         return
+    deduped = quality.keep_first(valid, quality.CLEAN_KEY, quality.CLEAN_SURVIVOR_ORDER).withColumn("event_date", utc_date("event_ts"))
     stored = stored_keys_for_dates(spark, silver_path, dates)
     new = merge_insert_new(stored, deduped, ["truck_id", "event_ts", "event_date"])
     rows = schemas.conform_to_schema(new.withColumn("_processed_at", F.current_timestamp()), schemas.SILVER_PINGS)

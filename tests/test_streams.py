@@ -12,6 +12,7 @@ from telemetra.streaming.clean import read_quarantine, read_silver, run_clean_st
 from telemetra.streaming.layout import SILVER_STORED, FleetLayout
 from telemetra.streaming.positions import read_positions, run_position_stream
 from telemetra.streaming.windows import read_windows, run_window_stream
+from telemetra.streaming.withdraw import withdraw_landed_files
 
 T = dt.datetime
 
@@ -130,3 +131,66 @@ def test_invalid_parameters_fail_before_writing(spark, layout):
                             layout.checkpoint("positions"), "41.95 41.80 -87.75 -87.55")
     assert read_windows(spark, layout.windows).count() == 0
     assert read_positions(spark, layout.positions).count() == 0
+
+
+DIMENSION = "truck_id string, make string, model string, capacity_lbs int, home_depot string, region string, driver string"
+
+
+def dimension_of(spark, **regions):
+    return lambda: spark.createDataFrame([(t, None, None, None, None, r, None) for t, r in regions.items()], DIMENSION)
+
+
+def contents(df):
+    return sorted(map(tuple, df.drop("updated_at", "_processed_at", "_quarantined_at").collect()), key=repr)
+
+
+@pytest.mark.parametrize("stop_at", ["carried", "recounted"])
+def test_stop_inside_a_window_replacement(spark, layout, stop_at):
+    dim = dimension_of(spark, A="east", B="west")
+
+    def fold(on_stage=None):
+        run_window_stream(spark, silver_stream(spark, layout.silver), layout.silver, layout.windows, dim, f"{layout.root}/checkpoints", 5, on_stage)
+
+    def stop(stage):
+        if stage == stop_at:
+            raise RuntimeError("stop for the test")
+
+    append_raw(spark, layout, 0, BATCH1)
+    clean(spark, layout)
+    fold()
+    before = contents(read_windows(spark, layout.windows))
+    append_raw(spark, layout, 1, BATCH2)
+    clean(spark, layout)
+    with pytest.raises(Exception):
+        fold(stop)
+    assert contents(read_windows(spark, layout.windows)) == before and len(before) == 2
+    fold()
+    assert {(r.window_start, r.region, r.pings) for r in read_windows(spark, layout.windows).collect()} == {
+        (T(2026, 11, 1, 12), "east", 1), (T(2026, 11, 1, 12), "west", 1), (T(2026, 11, 1, 11), "east", 1), (T(2026, 11, 2), "unknown", 1)}
+
+
+def test_withdrawn_files_leave_no_trace(spark):
+    dim = dimension_of(spark, A="east", B="west", C="east")
+    box = "41.80 41.95 -87.75 -87.55"
+    bad = [("A", "41.00", "-87.00", "2026-11-01T12:00:00Z", "bad", T(2026, 11, 1, 13)),   # f2 has this ping too
+           ("A", "41.85", "-87.65", "2026-11-01T15:00:00Z", "bad", T(2026, 11, 1, 13)),   # the latest of its truck
+           ("D", "41.85", "-87.65", "2026-11-01T09:00:00Z", "bad", T(2026, 11, 1, 13)),   # a truck without other pings
+           ("D", None, None, "2026-11-01T09:00:00Z", "bad", T(2026, 11, 1, 13))]
+
+    def run(name, batches, withdraw):
+        layout = FleetLayout(new_work_dir(spark, name))
+        for i, rows in enumerate(batches):
+            append_raw(spark, layout, i, rows)
+            clean(spark, layout)
+            run_position_stream(spark, silver_stream(spark, layout.silver), layout.positions, dim, layout.checkpoint("positions"), box)
+            for minutes in (5, 60):
+                run_window_stream(spark, silver_stream(spark, layout.silver), layout.silver, layout.windows, dim, f"{layout.root}/checkpoints", minutes)
+            if i == withdraw:
+                for _ in range(2):
+                    withdraw_landed_files(spark, layout, spark.createDataFrame([("bad",)], "_source_file string"), dim, box)
+        return [contents(df) for df in (tables.scan_batched_table(spark, layout.bronze, BRONZE_PINGS), read_silver(spark, layout.silver),
+                                        read_quarantine(spark, layout.quarantine), read_positions(spark, layout.positions), read_windows(spark, layout.windows))]
+
+    want = run("never-landed", [BATCH1[2:], BATCH2], None)
+    assert run("withdrawn-last", [bad + BATCH1[2:], BATCH2], 1) == want
+    assert run("withdrawn-first", [bad + BATCH1[2:], BATCH2], 0) == want
