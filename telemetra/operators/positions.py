@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.geo import Box, in_box, parse_box
+from telemetra.functions.timecols import hour_start
 from telemetra.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
 from telemetra.operators.quality import keep_latest
 from telemetra.schemas import TRUCK_ATTRIBUTES
@@ -20,7 +21,29 @@ def latest_per_key(df: DataFrame, keys=("truck_id",), order: str = "event_ts") -
 
 def latest_positions(clean: DataFrame) -> DataFrame:
     """Each truck's newest clean ping: truck_id, event_ts, latitude, longitude."""
-    return latest_per_key(clean.select(*POSITION_COLUMNS))
+    # Fixed-size aggregates keep to hash aggregation, where one over a struct would sort every ping.
+    values = [F.max_by(c, "event_ts").alias(c) for c in ("latitude", "longitude")]
+    return clean.groupBy("truck_id").agg(F.max("event_ts").alias("event_ts"), *values)
+
+
+def accepted_pings(pings: DataFrame, last: DataFrame) -> DataFrame:
+    """Pings that moved their truck forward in time when they arrived.
+
+    Pings arrive by ``_ingested_at``, then ``_source_file``, then ``event_ts``;
+    one is accepted if it is later than all of its truck that came before, and
+    than the truck's row in ``last`` (truck_id, event_ts). The running maximum is
+    taken within hours of arrival and then over hours, so that no task orders
+    all pings of a truck.
+    """
+    hourly = pings.withColumn("_hour", hour_start("_ingested_at"))
+    within = Window.partitionBy("truck_id", "_hour").orderBy("_ingested_at", "_source_file", "event_ts").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("truck_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (hourly.groupBy("truck_id", "_hour").agg(F.max("event_ts").alias("_latest"))
+             .join(last.select("truck_id", F.col("event_ts").alias("_stored")), "truck_id", "left")
+             .select("truck_id", "_hour", F.greatest(F.max("_latest").over(before), "_stored").alias("_before")))
+    judged = hourly.withColumn("_within", F.max("event_ts").over(within)).join(hours, ["truck_id", "_hour"])
+    newest = F.greatest("_within", "_before")
+    return judged.where(newest.isNull() | (F.col("event_ts") > newest)).select(*pings.columns)
 
 
 def enrich(positions: DataFrame, dim: DataFrame, key: str = "truck_id",

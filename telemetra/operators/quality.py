@@ -33,6 +33,20 @@ def parse_typed(df: DataFrame, parsers: dict[str, Column] | None = None) -> Data
     return df.withColumns(parsers)
 
 
+def parse_respelled(df: DataFrame) -> DataFrame:
+    """As :func:`parse_typed`, with two known faults of senders mended.
+
+    A comma in a coordinate is a decimal point, and a time of ten digits counts
+    seconds since 1970 in UTC. The raw text stays as received.
+    """
+    seconds = F.regexp_extract("event_ts", r"^\s*([0-9]{10})\s*$", 1)
+    return parse_typed(df, {
+        "lat": parse_coordinate(F.translate("latitude", ",", ".")),
+        "lon": parse_coordinate(F.translate("longitude", ",", ".")),
+        "ts": F.when(seconds != "", F.timestamp_seconds(seconds.try_cast("bigint"))).otherwise(parse_event_time("event_ts")),
+    })
+
+
 def reject_reason(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None, name: str = "reason") -> DataFrame:
     """Add the first rule each row fails, or NULL when it passes every rule."""
     return df.withColumn(name, first_failed_rule(rules if rules is not None else ping_rules()))

@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import hour_start, local_wall_clock, seconds_between, utc_date
+from telemetra.functions.timecols import hour_start, local_wall_clock, seconds_between, utc_date, window_start
 from telemetra.operators.ordering import global_row_number
+from telemetra.operators.windows import region_lookup
 
 
 def count_rows(df: DataFrame, name: str) -> DataFrame:
@@ -132,6 +133,33 @@ def flow_reconciliation(bronze: DataFrame, silver: DataFrame, quarantine: DataFr
                       "positions", "trucks")
 
 
+def flow_of_pings(classified: DataFrame) -> DataFrame:
+    """:func:`flow_reconciliation` of the tables that classified raw pings lead to, in one pass over them."""
+    valid = F.col("reason").isNull()
+    truck, ts = (F.when(valid, F.col(c)) for c in ("truck_id", "ts"))
+    counts = classified.agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_distinct("_source_file").alias("source_files"), F.count_distinct(truck, ts).alias("silver_rows"),
+        F.count("reason").alias("quarantine_rows"), F.count_distinct(truck).alias("trucks"))
+    return counts.select("bronze_rows", "source_files", "silver_rows", F.col("silver_rows").alias("silver_keys"), "quarantine_rows",
+                         (F.col("bronze_rows") - F.col("silver_rows") - F.col("quarantine_rows")).alias("duplicates"), F.col("trucks").alias("positions"), "trucks")
+
+
+def layer_counts_of_pings(classified: DataFrame, dim: DataFrame, minutes: int) -> DataFrame:
+    """Row counts of the tables that classified raw pings lead to (layer, rows), in one pass over them.
+
+    Copies of a ping are combined first, then each truck's pings of a window.
+    """
+    pings = _judged(classified).count()
+    grouped = pings.groupBy("valid", "truck_id", window_start("ts", minutes).alias("window_start")).agg(
+        F.sum("count").alias("rows"), F.count(F.lit(1)).alias("keys"))
+    valid = F.col("valid")
+    counts = region_lookup(grouped, dim).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("bronze"), F.coalesce(F.sum(F.when(valid, F.col("keys"))), F.lit(0)).alias("silver"),
+        F.coalesce(F.sum(F.when(~valid, F.col("rows"))), F.lit(0)).alias("quarantine"), F.count_distinct(F.when(valid, F.col("truck_id"))).alias("gold_truck_position"),
+        F.count_distinct(F.when(valid, F.col("window_start")), F.when(valid, F.col("region"))).alias("gold_region_pings"))
+    return counts.unpivot([], counts.columns, "layer", "rows")
+
+
 def flow_by_file(classified: DataFrame, silver: DataFrame) -> DataFrame:
     """Per landed file: raw rows, quarantined, valid, kept as first delivery, and dropped."""
     f = "_source_file"

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import window_end, window_start
+from telemetra.functions.timecols import utc_date, window_end, window_start
 from telemetra.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_with_default
 
 UNKNOWN_REGION = "unknown"
@@ -64,7 +64,11 @@ def region_window_counts(pings: DataFrame, dim: DataFrame, minutes: int, ts: str
     distinct trucks are the (window, truck) rows of a region. Empty windows
     have no row.
     """
-    per_truck = _per_truck_window(pings, minutes, ts)
+    return count_truck_windows(_per_truck_window(pings, minutes, ts), dim, minutes, max_broadcast_rows)
+
+
+def count_truck_windows(per_truck: DataFrame, dim: DataFrame, minutes: int, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """:func:`region_window_counts` from pings that were combined before: one row per window_start and truck_id with pings."""
     located = region_lookup(per_truck, dim, max_broadcast_rows=max_broadcast_rows)
     per_region = located.groupBy("window_start", "region").agg(
         F.sum("pings").alias("pings"), F.count(F.lit(1)).alias("trucks"))
@@ -120,5 +124,36 @@ def region_window_counts_multi(pings: DataFrame, dim: DataFrame, sizes: Sequence
     return out
 
 
+def recount_spans(pings: DataFrame, dim: DataFrame, sizes: Sequence[int], batch: str = "ingest_date") -> DataFrame:
+    """What each batch of a window stream costs: the partitions that it rewrites, and the rows in them.
+
+    ``pings`` has truck_id, event_ts and its batch; batches run in ascending
+    order. For each batch, window size and UTC date of the windows: the rows and
+    pings that are recounted, and the rows around them that are only carried
+    over. It is worked out from one row per batch, window and region, without
+    running any batch.
+    """
+    parts = []
+    for minutes in sizes:
+        per_truck = pings.select(batch, window_start("event_ts", minutes).alias("window_start"), "truck_id").groupBy(
+            batch, "window_start", "truck_id").agg(F.count(F.lit(1)).alias("pings"))
+        cells = region_lookup(per_truck, dim).groupBy("window_start", "region", batch).agg(F.sum("pings").alias("pings"))
+        parts.append(cells.select(F.lit(minutes).cast("int").alias("window_minutes"), "window_start", "region", F.col(batch).alias("since"), "pings"))
+    cells = parts[0]
+    for part in parts[1:]:
+        cells = cells.unionByName(part)
+    first = F.row_number().over(Window.partitionBy("window_minutes", "window_start", "region").orderBy("since")) == 1
+    cells = cells.withColumns({"is_new": first, "window_date": utc_date("window_start")}).checkpoint()
+    # One row per batch and size: bounded by the number of batches.
+    spans = cells.groupBy("window_minutes", F.col("since").alias(batch)).agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
+    touched = cells.join(F.broadcast(spans), "window_minutes").where(
+        (F.col("since") <= F.col(batch)) & F.col("window_date").between(utc_date("lo"), utc_date("hi")))
+    inside = F.col("window_start").between(F.col("lo"), F.col("hi"))
+    counted = touched.groupBy(batch, "window_minutes", "window_date").agg(
+        F.count_if(inside & F.col("is_new")).alias("recounted_rows"), F.coalesce(F.sum(F.when(inside, F.col("pings"))), F.lit(0)).alias("recounted_pings"),
+        F.count_if(~inside & F.col("is_new")).alias("carried_rows"))
+    return counted.where("recounted_rows > 0")
+
+
 def with_updated_at(df: DataFrame, now: Column | None = None) -> DataFrame:
     return df.withColumn("updated_at", now if now is not None else F.current_timestamp())

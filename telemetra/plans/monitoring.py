@@ -36,8 +36,7 @@ def ingest_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flow_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row showing raw = clean + quarantined + dropped duplicates."""
-    return reports.flow_reconciliation(inputs.raw_pings(spark, tables_dir), layers.silver(spark, tables_dir),
-                                       layers.quarantine(spark, tables_dir), layers.positions(spark, tables_dir))
+    return reports.flow_of_pings(layers.classified(spark, tables_dir))
 
 
 def flow_reconciliation_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,14 +46,8 @@ def flow_reconciliation_by_file(spark: SparkSession, tables_dir: str) -> DataFra
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One labelled row count per fleet table."""
-    return reports.layer_counts({
-        "bronze": inputs.raw_pings(spark, tables_dir),
-        "silver": layers.silver(spark, tables_dir),
-        "quarantine": layers.quarantine(spark, tables_dir),
-        "gold_truck_position": layers.positions(spark, tables_dir),
-        "gold_region_pings": layers.windows(spark, tables_dir, 5),
-        "truck_details": inputs.truck_details(spark, tables_dir),
-    })
+    trucks = inputs.truck_details(spark, tables_dir)
+    return reports.layer_counts_of_pings(layers.classified(spark, tables_dir), trucks, 5).unionByName(reports.layer_counts({"truck_details": trucks}))
 
 
 def validate_run_params(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.geo import DEFAULT_BOX, parse_box
 from telemetra.operators import reports
-from telemetra.operators.merge import merge_counts, merge_if_changed, merge_if_newer
+from telemetra.operators.merge import merge_counts, merge_if_newer
 from telemetra.operators.positions import (
     build_positions,
     enrich,
@@ -16,6 +16,9 @@ from telemetra.operators.positions import (
 )
 from telemetra.plans import inputs, layers
 from telemetra.schemas import TRUCK_ATTRIBUTES
+from telemetra.session import new_work_dir
+from telemetra.streaming.dimension import read_dimension, seed_dimension, upsert_dimension
+from telemetra.streaming.positions import position_batch, read_positions
 
 
 def latest_ping_per_truck(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,19 +38,14 @@ def geofence_flag(spark: SparkSession, tables_dir: str, box: str = DEFAULT_BOX)
     return _flag(latest, parsed).select("truck_id", "latitude", "longitude", "in_geofence")
 
 
-def _clean_for_two_batches(spark: SparkSession, tables_dir: str):
-    """Clean pings read by both batches, computed once into the shared checkpoint folder."""
-    return layers.silver(spark, tables_dir).select(
-        "truck_id", "event_ts", "latitude", "longitude", "_ingested_at").checkpoint(eager=True)
-
-
 def _positions_by_batch(spark: SparkSession, tables_dir: str):
-    clean = _clean_for_two_batches(spark, tables_dir)
-    dim = inputs.truck_details(spark, tables_dir)
+    # Both batches are read from one row per truck and batch, which is all that goes to the shared checkpoint folder.
     early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)
-    target = build_positions(clean.where(early), dim, DEFAULT_BOX)
-    source = build_positions(clean.where(~early), dim, DEFAULT_BOX)
-    return target, source
+    newest = [F.max_by(c, "event_ts").alias(c) for c in ("latitude", "longitude")]
+    latest = (layers.silver(spark, tables_dir).groupBy("truck_id", early.alias("early"))
+              .agg(F.max("event_ts").alias("event_ts"), *newest).checkpoint())
+    dim = inputs.truck_details(spark, tables_dir)
+    return build_positions(latest.where("early"), dim, DEFAULT_BOX), build_positions(latest.where("not early"), dim, DEFAULT_BOX)
 
 
 def merge_newer_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,13 +96,15 @@ def positions_after_dimension_change(spark: SparkSession, tables_dir: str) -> Da
     """Positions when the fleet snapshot is upserted between two deliveries.
 
     Only trucks whose latest ping arrives after the upsert carry the new
-    attributes; silent trucks keep the ones stored with their position.
+    attributes; silent trucks keep the ones stored with their position. Each
+    delivery goes through the position job, which reads the stored dimension anew.
     """
-    clean = _clean_for_two_batches(spark, tables_dir)
-    dim1 = inputs.truck_details(spark, tables_dir)
-    dim2 = merge_if_changed(dim1, inputs.truck_roster(spark, tables_dir), ["truck_id"], TRUCK_ATTRIBUTES)
+    work = new_work_dir(spark, "positions_after_dimension_change")
+    dimension, positions = f"{work}/truck_details", f"{work}/positions"
+    seed_dimension(spark, dimension, inputs.truck_details(spark, tables_dir))
+    clean = layers.silver(spark, tables_dir)
     early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)
-    first = build_positions(clean.where(early), dim1, DEFAULT_BOX)
-    second = build_positions(clean.where(~early), dim2, DEFAULT_BOX)
-    merged = merge_if_newer(first, second, ["truck_id"], "event_ts")
-    return merged.select("truck_id", "event_ts", "latitude", "longitude", *TRUCK_ATTRIBUTES, "in_geofence")
+    position_batch(clean.where(early), positions, lambda: read_dimension(spark, dimension), parse_box(DEFAULT_BOX))
+    upsert_dimension(spark, dimension, inputs.truck_roster(spark, tables_dir))
+    position_batch(clean.where(~early), positions, lambda: read_dimension(spark, dimension), parse_box(DEFAULT_BOX))
+    return read_positions(spark, positions).select("truck_id", "event_ts", "latitude", "longitude", *TRUCK_ATTRIBUTES, "in_geofence")

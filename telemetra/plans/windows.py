@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.timecols import utc_date, window_start
 from telemetra.operators import reports
 from telemetra.operators.merge import merge_counts, merge_if_changed, merge_replace_range, without_action
 from telemetra.operators.windows import (
     WINDOW_COLUMNS,
+    count_truck_windows,
+    recount_spans,
     region_lookup,
     region_window_counts as _counts,
     region_window_counts_approx as _approx,
@@ -50,21 +53,29 @@ def region_window_counts_multi_size(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def _range_replacement(spark: SparkSession, tables_dir: str, minutes: int = 5):
-    # Read three times (target, bounds, source): computed once into the shared checkpoint folder.
-    clean = layers.silver(spark, tables_dir).select("truck_id", "event_ts", "_ingested_at").checkpoint(eager=True)
+    # Read three times (target, bounds, source): one row per window, truck and delivery goes to the shared checkpoint folder.
+    early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)
+    clean = (layers.silver(spark, tables_dir).groupBy(window_start("event_ts", minutes).alias("window_start"), "truck_id", early.alias("early"))
+             .agg(F.count(F.lit(1)).alias("pings")).checkpoint())
     dim1 = inputs.truck_details(spark, tables_dir)
     dim2 = merge_if_changed(dim1, inputs.truck_roster(spark, tables_dir), ["truck_id"], TRUCK_ATTRIBUTES)
-    early = F.col("_ingested_at") < F.lit(inputs.SECOND_BATCH_FROM)
-    target = _counts(clean.where(early), dim1, minutes)
-    bounds = _bounds(clean.where(~early), minutes).select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
+    target = count_truck_windows(clean.where("early").drop("early"), dim1, minutes)
+    bounds = _bounds(clean.where("not early"), minutes, "window_start").select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return target, None, None, None
     lo, hi = (F.timestamp_micros(F.lit(bounds[x])) for x in ("lo", "hi"))
-    source = _counts(time_range_filter(clean, lo, hi), dim2, minutes)
+    both = time_range_filter(clean, lo, hi, "window_start").groupBy("window_start", "truck_id").agg(F.sum("pings").alias("pings"))
+    source = count_truck_windows(both, dim2, minutes)
     scope = (F.col("window_minutes") == F.lit(minutes)) & (F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi))
     return target, source, scope, (lo, hi)
 
 
+def region_window_recount_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day's delivery makes the window stream rewrite, to size recount cost under late data."""
+    clean = layers.silver(spark, tables_dir).select("truck_id", "event_ts", utc_date("_ingested_at").alias("ingest_date"))
+    return recount_spans(clean, inputs.truck_details(spark, tables_dir), MULTI_SIZES)
+
+
 def replace_window_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows after recounting the range the second delivery touches, with the upserted dimension."""
     target, source, scope, _ = _range_replacement(spark, tables_dir)

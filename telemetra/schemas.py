@@ -76,6 +76,23 @@ GOLD_TRUCK_POSITION = T.StructType([
     _field("in_geofence", B, True, "Latest position inside the configured geofence box, edges included"),
 ])
 
+POSITION_LOG = T.StructType([
+    _field("truck_id", S),
+    _field("event_ts", TS),
+    _field("latitude", D),
+    _field("longitude", D),
+    _field("in_geofence", B, True, "Inside the geofence box of the job that logged the row"),
+    _field("_ingested_at", TS),
+])
+
+SILENCE_ALERTS = T.StructType([
+    _field("truck_id", S),
+    _field("last_event_ts", TS, True, "The last news before the silence"),
+    _field("latitude", D),
+    _field("longitude", D),
+    _field("alert_at", TS, True, "When the silence had lasted long enough"),
+])
+
 GOLD_REGION_PINGS = T.StructType([
     _field("window_minutes", I, False),
     _field("window_start", TS, False),

@@ -204,22 +204,28 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Newest complete version of a versioned table; empty when none exists."""
-    v = current_version(spark, root)
-    if v is None:
+def read_current(spark: SparkSession, root: str, schema: T.StructType, number: int | None = None) -> DataFrame:
+    """Newest complete version of a versioned table, or the one of that ``number``; empty when it does not exist."""
+    v = current_version(spark, root) if number is None else number
+    if v is None or not fs.exists(spark, f"{root}/{VERSION_PREFIX}{v:08d}/_SUCCESS"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{VERSION_PREFIX}{v:08d}")
 
 
-def write_version(df: DataFrame, root: str) -> int:
+def write_version(df: DataFrame, root: str, number: int | None = None) -> int:
     """Write the next state of a versioned table to a new folder and return its number.
 
+    A job that numbers its states itself, one for each batch, passes ``number``;
+    a repeated batch then writes its state again.
+
     Readers switch to it only once the write has committed (its ``_SUCCESS``
     marker exists), so a failed write leaves the previous state current. The
     input may be read from the current version: nothing is overwritten.
     """
     spark = df.sparkSession
+    if number is not None:
+        df.write.mode("overwrite").parquet(f"{root}/{VERSION_PREFIX}{number:08d}")
+        return number
     versions = [int(n[len(VERSION_PREFIX):]) for n in fs.list_names(spark, root)
                 if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
     nxt = (max(versions) + 1) if versions else 1

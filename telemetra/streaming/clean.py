@@ -26,6 +26,8 @@ from telemetra.streaming.layout import SILVER_STORED
 # Called after each stage of a batch with the stage name ("quarantined",
 # "stored") and the batch id; for progress reporting.
 StageCallback = Callable[[str, int], None]
+# The outcome of rows that fail no rule.
+VALID = "valid"
 
 
 def stored_keys_for_dates(spark: SparkSession, silver_path: str, dates: list) -> DataFrame:
@@ -34,24 +36,52 @@ def stored_keys_for_dates(spark: SparkSession, silver_path: str, dates: list) ->
     return stored.where(F.col("event_date").isin(dates))
 
 
-def insert_clean_batch(spark: SparkSession, valid: DataFrame, silver_path: str) -> None:
-    """Insert-only write of valid pings into the partitioned clean table."""
+def unstored_pings(spark: SparkSession, valid: DataFrame, silver_path: str) -> DataFrame | None:
+    """One row for each key of ``valid`` that the clean table lacks, in its columns; None without any valid ping."""
     # A batch spans a bounded number of days; their list prunes the stored side to those partitions.
     dates = [r[0] for r in valid.select(utc_date("event_ts")).distinct().collect()]
     if not dates:
-        return
+        return None
     deduped = quality.keep_first(valid, quality.CLEAN_KEY, quality.CLEAN_SURVIVOR_ORDER).withColumn("event_date", utc_date("event_ts"))
     stored = stored_keys_for_dates(spark, silver_path, dates)
     new = merge_insert_new(stored, deduped, ["truck_id", "event_ts", "event_date"])
-    rows = schemas.conform_to_schema(new.withColumn("_processed_at", F.current_timestamp()), schemas.SILVER_PINGS)
+    return schemas.conform_to_schema(new.withColumn("_processed_at", F.current_timestamp()), schemas.SILVER_PINGS)
+
+
+def append_clean(rows: DataFrame, silver_path: str) -> None:
     tables.append_partitioned(rows.withColumn("event_date", utc_date("event_ts")), silver_path, ["event_date"])
 
 
+def insert_clean_batch(spark: SparkSession, valid: DataFrame, silver_path: str) -> None:
+    """Insert-only write of valid pings into the partitioned clean table."""
+    rows = unstored_pings(spark, valid, silver_path)
+    if rows is not None:
+        append_clean(rows, silver_path)
+
+
+def redrive_quarantine(spark: SparkSession, silver_path: str, quarantine_path: str) -> DataFrame:
+    """Give quarantined pings with a known odd spelling a second chance; return the rows that the clean table gained.
+
+    The quarantine table stays as it is. A ping that the clean table has in the
+    meantime is not inserted, so a second run inserts nothing.
+    """
+    repaired = quality.valid_rows(quality.reject_reason(quality.parse_respelled(read_quarantine(spark, quarantine_path))))
+    rows = unstored_pings(spark, repaired, silver_path)
+    if rows is None:
+        return read_silver(spark, silver_path).limit(0)
+    rows = rows.checkpoint()  # the clean table changes below
+    append_clean(rows, silver_path)
+    return rows
+
+
 def clean_batch(batch: DataFrame, batch_id: int, silver_path: str, quarantine_path: str, stream_name: str,
-                on_stage: StageCallback | None = None) -> None:
+                on_stage: StageCallback | None = None, ledger_path: str | None = None) -> None:
     spark = batch.sparkSession
     classified = quality.classify(tables.balanced(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if ledger_path:
+            outcomes = classified.groupBy(F.coalesce("reason", F.lit(VALID)).alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
+            tables.append_once(outcomes, ledger_path, stream_name, batch_id)
         rejects = schemas.conform_to_schema(quality.rejected_rows(classified), schemas.QUARANTINE_PINGS)
         tables.append_once(rejects, quarantine_path, stream_name, batch_id)
         if on_stage:
@@ -64,16 +94,18 @@ def clean_batch(batch: DataFrame, batch_id: int, silver_path: str, quarantine_pa
 
 
 def run_clean_stream(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str,
-                     checkpoint: str, stream_name: str = "silver", on_stage: StageCallback | None = None) -> None:
+                     checkpoint: str, stream_name: str = "silver", on_stage: StageCallback | None = None,
+                     ledger_path: str | None = None) -> None:
     """Drain the raw stream into the clean and quarantine tables, then stop.
 
     ``stream_name`` guards the quarantine writes; a new name with a new
     checkpoint replays from the start, leaving the clean table as it is and
-    quarantining the rejects again.
+    quarantining the rejects again. ``ledger_path`` names a table that gets the
+    number of rows of each outcome in each batch, to prove what was read.
     """
     fs.mkdirs(spark, silver_path)
     query = (bronze.writeStream
-             .foreachBatch(lambda df, bid: clean_batch(df, bid, silver_path, quarantine_path, stream_name, on_stage))
+             .foreachBatch(lambda df, bid: clean_batch(df, bid, silver_path, quarantine_path, stream_name, on_stage, ledger_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
