@@ -20,6 +20,8 @@ from telemetra.llm.common import utf8
 
 _SEED_WORDS = 4
 _BATCH_WORDS = 1 << 19
+#: Bytes of a window's hash that are sent: different windows around one seed agree in them once in 7e16.
+_SENT = 7
 _P = np.uint64(0x9E3779B97F4A7C15)
 _Q = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Seeds only bring windows together, so half a hash will do for them, and for telling rows of one id apart.
@@ -77,13 +79,13 @@ def _seeds(ids: np.ndarray, rows: np.ndarray, words: list[list[bytes]], min_word
 
     begin, count = _runs(np.where(settled, -1, at), doc, settled)
     done = settled[begin]
-    sent = np.where(settled, 0, 8)
+    sent = np.where(settled, 0, _SENT)
     offsets = np.append(0, np.cumsum(np.add.reduceat(sent, begin)))
-    payload = window[~settled].astype("<u8").tobytes()
+    payload = window[~settled].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT].tobytes()
     owner = doc[begin]
     return pa.RecordBatch.from_arrays([
         pa.array(np.where(done, rows[owner], short[at[begin]].astype(np.uint32).view(np.int32)).astype(np.int32)), pa.array(ids[owner]), pa.array(rows[owner]),
-        pa.array(_places(whole[begin] - starts[owner], count)),
+        pa.array(_places(whole[begin] - starts[owner], np.where(done, count, 0))),
         pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(payload)]),
     ], ["seed", "doc_id", "row", "place", "windows"])
 
@@ -113,11 +115,12 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, ids, rows, place = (batch.column(i).to_numpy() for i in range(4))
         if not len(seed):
             continue
-        size = np.diff(np.frombuffer(batch.column(4).buffers()[1], dtype=np.int32)[batch.column(4).offset:][:len(seed) + 1]) // 8
+        size = np.diff(np.frombuffer(batch.column(4).buffers()[1], dtype=np.int32)[batch.column(4).offset:][:len(seed) + 1]) // _SENT
         settled = size == 0
         if settled.any():
             yield pa.RecordBatch.from_arrays([pa.array(ids[settled]), pa.array(rows[settled]), pa.array(place[settled])], ["doc_id", "row", "place"])
-        windows = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype="<u8")
+        sent = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint8).reshape(-1, _SENT)
+        windows = np.pad(sent, ((0, 0), (0, 8 - _SENT))).view("<u8")[:, 0]
         if not len(windows):
             continue
         row = np.repeat(np.arange(len(seed)), size)
