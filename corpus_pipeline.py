@@ -34,8 +34,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     model = fit_language_model(written)
     if not model.languages:
         return written
-    found = detect_language(written, model, prediction="__lang", score="__certainty").where(F.col("__lang") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
+    # No condition on the prediction: Spark would make it once for the condition and once for the column.
+    found = detect_language(written, model, prediction="__lang", score="__certainty")
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("__lang", F.lit(UNDETERMINED)))).select(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
