@@ -127,6 +127,8 @@ def test_landed_lines_keep_their_own_text(spark):
     # The broken lines are made up for the test.
     broken = ['{"latitude": NaN}', "{'latitude': 1}", '{"latitude": 1} tail', '{"latitude": 1}] tail', '{"latitude": 1},{"latitude": 2}', "[1]", '{"a": 1']
     good = {'{"gps": {"latitude": 1.5}, "latitude": 41.800000}': ("41.800000", '{"gps":{"latitude":1.5}}'),
+            '{"latitude":41.800000,"gps":{"latitude":41.8}}': ("41.800000", '{"gps":{"latitude":41.8}}'),
+            '{"a":"}\\"{","b":[{"latitude":41.8}],"latitude":41.80,"c":{"latitude":41.8}}': ("41.80", '{"a":"}\\"{","b":[{"latitude":41.8}],"c":{"latitude":41.8}}'),
             '{"latitude": "41.80"}': ("41.80", None), '{"latitude": 4e1, "x": 1}': ("4e1", '{"x":1}'), "{}": (None, None)}
     lines = spark.createDataFrame([(x,) for x in [*broken, *good]], "line string")
     got = {r.line: (r.latitude, r._rescued_data) for r in lines.select("line", *parse_ping_line("line")).collect()}

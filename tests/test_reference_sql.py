@@ -44,3 +44,9 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     want = duck_rows(tables_dir, reference_sql()[name])
     problem = diff(got, want)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("query", [monitoring.flow_reconciliation, monitoring.layer_row_counts])
+def test_reports_read_the_raw_table_once(spark, data_root, query):
+    plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("raw_pings.parquet") == 1

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from telemetra.schemas import BRONZE_PINGS
 from telemetra.session import new_work_dir
 from telemetra.sources import tables
-from telemetra.streaming.clean import read_quarantine, read_silver, run_clean_stream, silver_stream
+from telemetra.sources.promotion import promote_field, read_raw, with_promoted
+from telemetra.streaming.clean import read_quarantine, read_silver, redrive_quarantine, run_clean_stream, silver_stream
+from telemetra.streaming.history import read_position_log, read_silence_alerts, run_position_log, run_silence_alerts
 from telemetra.streaming.layout import SILVER_STORED, FleetLayout
 from telemetra.streaming.positions import read_positions, run_position_stream
 from telemetra.streaming.windows import read_windows, run_window_stream
@@ -194,3 +196,51 @@ def test_withdrawn_files_leave_no_trace(spark):
     want = run("never-landed", [BATCH1[2:], BATCH2], None)
     assert run("withdrawn-last", [bad + BATCH1[2:], BATCH2], 1) == want
     assert run("withdrawn-first", [bad + BATCH1[2:], BATCH2], 0) == want
+
+
+def test_position_log_and_alerts_are_the_same_for_any_batches(spark):
+    # Arrival order; the third ping is late, the last comes two days after the one before.
+    rows = [("A", "41.85", "-87.65", "2026-11-01T12:00:00Z", "f1", T(2026, 11, 1, 13)), ("A", "41.85", "-87.65", "2026-11-01T12:30:00Z", "f1", T(2026, 11, 1, 13)),
+            ("A", "40.00", "-87.65", "2026-11-01T11:00:00Z", "f2", T(2026, 11, 1, 14)), ("B", "40.00", "-87.65", "2026-11-01T10:00:00Z", "f2", T(2026, 11, 1, 14)),
+            ("A", "40.00", "-87.65", "2026-11-03T12:00:00Z", "f3", T(2026, 11, 3, 13))]
+    clock = int(dt.datetime(2026, 11, 4, 12, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)  # one day after A's last news
+
+    def play(cuts):
+        layout = FleetLayout(new_work_dir(spark, "logs"))
+        log, alerts = f"{layout.root}/log", f"{layout.root}/alerts"
+        for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+            append_raw(spark, layout, i, rows[a:b])
+            clean(spark, layout)
+            for _ in range(2):  # a run without new pings adds nothing
+                run_position_log(spark, silver_stream(spark, layout.silver), log, layout.checkpoint("log"), "41.80 41.95 -87.75 -87.55")
+                run_silence_alerts(spark, silver_stream(spark, layout.silver), alerts, layout.checkpoint("alerts"), clock if b == len(rows) else None)
+        return ({(r.truck_id, r.event_ts, r.in_geofence) for r in read_position_log(spark, log).collect()},
+                sorted((r.truck_id, r.last_event_ts, r.alert_at) for r in read_silence_alerts(spark, alerts).collect()))
+
+    want = ({("A", T(2026, 11, 1, 12), True), ("A", T(2026, 11, 1, 12, 30), True), ("B", T(2026, 11, 1, 10), False), ("A", T(2026, 11, 3, 12), False)},
+            [("A", T(2026, 11, 1, 12, 30), T(2026, 11, 2, 12, 30)), ("B", T(2026, 11, 1, 10), T(2026, 11, 2, 10))])
+    assert play([]) == want
+    assert play([2, 4]) == want
+
+
+def test_redriven_pings_are_inserted_once(spark, layout):
+    at = T(2026, 11, 1, 13)
+    append_raw(spark, layout, 0, [("A", "41,85", "-87.65", "2026-11-01T12:00:00Z", "f1", at), ("A", "41.80", "-87.65", " 1793530800", "f1", at),
+                                  ("B", "41,85", "west", "2026-11-01T12:00:00Z", "f1", at), ("C", "41,8,5", "-87,65", "2026-11-01T12:00:00Z", "f1", at)])
+    clean(spark, layout)
+    assert {(r.truck_id, r.event_ts, r.latitude) for r in redrive_quarantine(spark, layout.silver, layout.quarantine).collect()} == {
+        ("A", T(2026, 11, 1, 12), 41.85), ("A", T(2026, 11, 1, 11), 41.8)}
+    assert redrive_quarantine(spark, layout.silver, layout.quarantine).count() == 0
+    assert read_silver(spark, layout.silver).count() == 2 and read_quarantine(spark, layout.quarantine).count() == 4
+
+
+def test_promoted_field_is_filled_for_old_and_new_rows(spark, layout):
+    def raw(*rescued):
+        return spark.createDataFrame([("A", "1", "2", "x", r, "f", T(2026, 11, 1)) for r in rescued], BRONZE_PINGS)
+
+    values = {'{"speed_kph":88.5}': 88.5, '{"speed_kph":" 7e1 ","x":1}': 70.0, '{"speed_kph":true}': None, '{"gps":{"speed_kph":1}}': None, "broken {": None, None: None}
+    tables.append_once(raw(*values), layout.bronze, "test", 0)
+    assert promote_field(spark, layout.bronze, "speed_kph") and not promote_field(spark, layout.bronze, "speed_kph")
+    tables.append_once(with_promoted(raw(*values), layout.bronze), layout.bronze, "test", 1)
+    assert sorted(((r._rescued_data, r.speed_kph) for r in read_raw(spark, layout.bronze).collect()), key=repr) == sorted([*values.items()] * 2, key=repr)
+    assert tables.scan_batched_table(spark, layout.bronze, BRONZE_PINGS).count() == 2 * len(values)
