@@ -163,7 +163,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, text: str = "text", doc
     if min_words < _SEED_WORDS:
         raise ValueError(f"min_words must be at least {_SEED_WORDS}")
     ids = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    row = F.hash(F.col(text))
+    # Each seed carries what tells its row from others of the same id, which takes room only if there are any.
+    alone = docs.groupBy(ids.alias("id")).count().where("count > 1").isEmpty()
+    row = F.lit(0) if alone else F.hash(F.col(text))
     seeds = docs.select(ids.alias("id"), row.alias("row"), utf8(text).alias("text")).mapInArrow(
         lambda batches: _all_seeds(batches, min_words), _SEEDS)
     found = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id").mapInArrow(_extended, "doc_id long, row int, place long")
