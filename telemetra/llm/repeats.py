@@ -24,8 +24,9 @@ _BATCH_WORDS = 1 << 19
 _SENT = 7
 _P = np.uint64(0x9E3779B97F4A7C15)
 _Q = np.uint64(0xC2B2AE3D27D4EB4F)
-#: Seeds only bring windows together, so half a hash will do for them, and for telling rows of one id apart.
-_SEEDS = "seed int, doc_id long, row int, place long, windows binary"
+#: Seeds only bring windows together, so half a hash will do for them, and for telling rows of one id apart. It is the upper
+#: half: with zeros on one side only, rows take less room in a shuffle.
+_SEEDS = "seed long, doc_id long, row int, place long, windows binary"
 
 
 def _rolling(words: np.ndarray, n: int) -> np.ndarray:
@@ -84,7 +85,7 @@ def _seeds(ids: np.ndarray, rows: np.ndarray, words: list[list[bytes]], min_word
     payload = window[~settled].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT].tobytes()
     owner = doc[begin]
     return pa.RecordBatch.from_arrays([
-        pa.array(np.where(done, rows[owner], short[at[begin]].astype(np.uint32).view(np.int32)).astype(np.int32)), pa.array(ids[owner]), pa.array(rows[owner]),
+        pa.array(np.where(done, ids[owner], (short[at[begin]] & np.uint64(0xFFFFFFFF << 32)).view(np.int64))), pa.array(ids[owner]), pa.array(rows[owner]),
         pa.array(_places(whole[begin] - starts[owner], np.where(done, count, 0))),
         pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(payload)]),
     ], ["seed", "doc_id", "row", "place", "windows"])
