@@ -21,7 +21,7 @@ QUERIES = {
     **{n: getattr(positions, n) for n in ("merge_newer_positions", "position_merge_counts",
                                           "positions_after_dimension_change")},
     **{n: getattr(journeys, n) for n in ("truck_daily_distance", "geofence_dwell", "geofence_visits", "geofence_peak_occupancy",
-                                         "silent_trucks")},
+                                         "silent_trucks", "trucks_travelling_together")},
     **{n: getattr(windows, n) for n in ("replace_window_range", "window_merge_counts", "region_window_recount_span")},
     **{n: getattr(jobs, n) for n in ("write_silver_by_event_date", "clean_stream_replay_new_name",
                                      "geofence_reflag_after_box_change", "active_window_size",
