@@ -113,6 +113,18 @@ PING_LINES = T.StructType([
 ])
 
 
+WINDOW_CHANGES = T.StructType([
+    _field("state", L, False, "Number of the windows table's state that the change led to"),
+    _field("window_minutes", I, False),
+    _field("window_start", TS, False),
+    _field("region", S, False),
+    _field("pings_before", L, True, "NULL when the row is new"),
+    _field("trucks_before", L),
+    _field("pings_after", L, True, "NULL when the row was deleted"),
+    _field("trucks_after", L),
+])
+
+
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Hold ``df`` to ``schema``.
 

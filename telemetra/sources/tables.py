@@ -17,11 +17,14 @@ replay after a failure is harmless:
 
 Rows of landed files that turn out to be bad are withdrawn by naming the files
 (:func:`withdraw_files`): every reader leaves them out from then on, and streams
-that follow the table see no file rewritten.
+that follow the table see no file rewritten. Old days of a table partitioned by
+event date are expired alike (:func:`expire_before`); the storage's own lifecycle
+rules may remove their folders, which nobody reads any more.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Collection
 
@@ -34,6 +37,7 @@ from telemetra.sources import fs
 
 VERSION_PREFIX = "v"
 SOURCE_FILE = "_source_file"
+EVENT_DATE = "event_date"
 _WITHDRAWN = T.StructType([T.StructField(SOURCE_FILE, T.StringType())])
 
 
@@ -69,6 +73,21 @@ def _remaining(df: DataFrame, path: str) -> DataFrame:
     return df.join(broadcast_if_small(withdrawn_files(spark, path))[0], SOURCE_FILE, "left_anti")
 
 
+def expired_before(spark: SparkSession, path: str) -> dt.date | None:
+    """The first event date that the table still has; None when no day has expired."""
+    return max(map(dt.date.fromisoformat, fs.list_names(spark, f"{path}/_expired")), default=None)
+
+
+def expire_before(spark: SparkSession, path: str, day: dt.date) -> None:
+    """Let the rows of all event dates before ``day`` no longer belong to the table; no later call brings them back."""
+    fs.touch(spark, f"{path}/_expired/{day.isoformat()}")
+
+
+def _unexpired(df: DataFrame, path: str) -> DataFrame:
+    first = expired_before(df.sparkSession, path)
+    return df if first is None else df.where(F.col(EVENT_DATE) >= F.lit(first))
+
+
 def scan_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None,
                withdrawn: bool = False) -> DataFrame:
     """Current contents of a Parquet table with a declared schema; empty when the table does not exist yet.
@@ -78,7 +97,7 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType, columns: li
     withdrawn files are read as well.
     """
     if fs.exists(spark, path):
-        df = spark.read.schema(schema).parquet(path)
+        df = _unexpired(spark.read.schema(schema).parquet(path), path)
         df = df if withdrawn else _remaining(df, path)
     else:
         df = spark.createDataFrame([], schema)
@@ -105,7 +124,7 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     if fs.is_file(spark, path):
         folder, name = fs.parent_and_name(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return _remaining(reader.parquet(path), path).select(*schema.names)
+    return _remaining(_unexpired(reader.parquet(path), path), path).select(*schema.names)
 
 
 def append_once(df: DataFrame, table_path: str, stream_name: str, batch_id: int, replace: bool = True) -> int:
@@ -172,17 +191,33 @@ class Replacement:
         fs.publish_lines(self.spark, f"{self.root}/published/{number + 1:08d}", sorted(kept + new))
 
 
+def published_states(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all states that a table kept by :class:`Replacement` has had, in order."""
+    return sorted(int(name) for name in fs.list_names(spark, f"{root}/published") if name.isdigit())
+
+
+def _folders(spark: SparkSession, root: str, number: int) -> list[str]:
+    return fs.read_lines(spark, f"{root}/published/{number:08d}") if number else []
+
+
 def _last_list(spark: SparkSession, root: str) -> tuple[int, list[str]]:
     """Number and folders of the published state; 0 and none before the first."""
-    numbers = [int(name) for name in fs.list_names(spark, f"{root}/published") if name.isdigit()]
-    if not numbers:
-        return 0, []
-    return max(numbers), fs.read_lines(spark, f"{root}/published/{max(numbers):08d}")
+    number = max(published_states(spark, root), default=0)
+    return number, _folders(spark, root, number)
 
 
 def scan_published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The published state of a table kept by :class:`Replacement`; empty before the first."""
-    _, folders = _last_list(spark, root)
+    return _scan_folders(spark, root, schema, _last_list(spark, root)[1])
+
+
+def replaced_rows(spark: SparkSession, root: str, schema: T.StructType, number: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of the partitions that state ``number`` replaced, before and after; no other partition is read."""
+    before, after = (_folders(spark, root, n) for n in (number - 1, number))
+    return tuple(_scan_folders(spark, root, schema, sorted(set(a) - set(b))) for a, b in ((before, after), (after, before)))
+
+
+def _scan_folders(spark: SparkSession, root: str, schema: T.StructType, folders: list[str]) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     with_state = T.StructType([*schema.fields, T.StructField("state", T.StringType())])

@@ -10,6 +10,7 @@ commit, neither loses nor doubles a row.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -37,7 +38,13 @@ def stored_keys_for_dates(spark: SparkSession, silver_path: str, dates: list) ->
 
 
 def unstored_pings(spark: SparkSession, valid: DataFrame, silver_path: str) -> DataFrame | None:
-    """One row for each key of ``valid`` that the clean table lacks, in its columns; None without any valid ping."""
+    """One row for each key of ``valid`` that the clean table lacks, in its columns; None without any valid ping.
+
+    Pings of days that have expired in the clean table don't come back.
+    """
+    first = tables.expired_before(spark, silver_path)
+    if first is not None:
+        valid = valid.where(utc_date("event_ts") >= F.lit(first))
     # A batch spans a bounded number of days; their list prunes the stored side to those partitions.
     dates = [r[0] for r in valid.select(utc_date("event_ts")).distinct().collect()]
     if not dates:
@@ -75,7 +82,7 @@ def redrive_quarantine(spark: SparkSession, silver_path: str, quarantine_path: s
 
 
 def clean_batch(batch: DataFrame, batch_id: int, silver_path: str, quarantine_path: str, stream_name: str,
-                on_stage: StageCallback | None = None, ledger_path: str | None = None) -> None:
+                on_stage: StageCallback | None = None, ledger_path: str | None = None, oldest: dt.date | None = None) -> None:
     spark = batch.sparkSession
     classified = quality.classify(tables.balanced(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -86,7 +93,8 @@ def clean_batch(batch: DataFrame, batch_id: int, silver_path: str, quarantine_pa
         tables.append_once(rejects, quarantine_path, stream_name, batch_id)
         if on_stage:
             on_stage("quarantined", batch_id)
-        insert_clean_batch(spark, quality.valid_rows(classified), silver_path)
+        valid = quality.valid_rows(classified)
+        insert_clean_batch(spark, valid if oldest is None else valid.where(utc_date("event_ts") >= F.lit(oldest)), silver_path)
         if on_stage:
             on_stage("stored", batch_id)
     finally:
@@ -95,17 +103,18 @@ def clean_batch(batch: DataFrame, batch_id: int, silver_path: str, quarantine_pa
 
 def run_clean_stream(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str,
                      checkpoint: str, stream_name: str = "silver", on_stage: StageCallback | None = None,
-                     ledger_path: str | None = None) -> None:
+                     ledger_path: str | None = None, oldest: dt.date | None = None) -> None:
     """Drain the raw stream into the clean and quarantine tables, then stop.
 
     ``stream_name`` guards the quarantine writes; a new name with a new
     checkpoint replays from the start, leaving the clean table as it is and
     quarantining the rejects again. ``ledger_path`` names a table that gets the
-    number of rows of each outcome in each batch, to prove what was read.
+    number of rows of each outcome in each batch, to prove what was read. Valid
+    pings of event dates before ``oldest`` are not stored.
     """
     fs.mkdirs(spark, silver_path)
     query = (bronze.writeStream
-             .foreachBatch(lambda df, bid: clean_batch(df, bid, silver_path, quarantine_path, stream_name, on_stage, ledger_path))
+             .foreachBatch(lambda df, bid: clean_batch(df, bid, silver_path, quarantine_path, stream_name, on_stage, ledger_path, oldest))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

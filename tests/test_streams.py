@@ -13,6 +13,8 @@ from telemetra.streaming.clean import read_quarantine, read_silver, redrive_quar
 from telemetra.streaming.history import read_position_log, read_silence_alerts, run_position_log, run_silence_alerts
 from telemetra.streaming.layout import SILVER_STORED, FleetLayout
 from telemetra.streaming.positions import read_positions, run_position_stream
+from telemetra.streaming.retention import run_with_retention
+from telemetra.streaming.window_changes import publish_window_changes, read_window_changes
 from telemetra.streaming.windows import read_windows, run_window_stream
 from telemetra.streaming.withdraw import withdraw_landed_files
 
@@ -244,3 +246,49 @@ def test_promoted_field_is_filled_for_old_and_new_rows(spark, layout):
     tables.append_once(with_promoted(raw(*values), layout.bronze), layout.bronze, "test", 1)
     assert sorted(((r._rescued_data, r.speed_kph) for r in read_raw(spark, layout.bronze).collect()), key=repr) == sorted([*values.items()] * 2, key=repr)
     assert tables.scan_batched_table(spark, layout.bronze, BRONZE_PINGS).count() == 2 * len(values)
+
+
+def dimension_of(spark, regions):
+    return lambda: spark.createDataFrame(list(regions.items()), "truck_id string, region string")
+
+
+def test_expired_pings_stay_away_and_windows_keep_them(spark, layout):
+    def ping(truck, event, arrival):
+        return truck, "41.85", "-87.65", event, f"f{arrival}", T(2026, 11, arrival, 12)
+
+    days = {2: [ping("A", "2026-11-01T12:00:00Z", 2), ping("B", "2026-10-29T12:00:00Z", 2)],  # B comes too late
+            4: [ping("B", "2026-11-01T12:01:00Z", 4)],                                        # late, but corrects its window
+            5: [ping("A", "2026-11-01T12:00:00Z", 5), ping("C", "2026-11-01T12:02:00Z", 5), ping("C", "2026-11-02T00:00:00Z", 5)]}
+    for day, rows in days.items():
+        append_raw(spark, layout, day, rows)
+        for _ in range(2):
+            run_with_retention(spark, layout, dimension_of(spark, {"A": "r", "B": "r"}), 5, dt.date(2026, 11, day))
+    assert [(r.truck_id, r.event_ts) for r in read_silver(spark, layout.silver).collect()] == [("C", T(2026, 11, 2))]
+    windows = {(r.window_start, r.region): (r.pings, r.trucks) for r in read_windows(spark, layout.windows).collect()}
+    assert windows == {(T(2026, 11, 1, 12), "r"): (2, 2), (T(2026, 11, 2), "unknown"): (1, 1)}
+    with pytest.raises(ValueError, match="divide a day"):
+        run_with_retention(spark, layout, dimension_of(spark, {"A": "r"}), 7, dt.date(2026, 11, 6))
+
+
+def test_change_feed_gives_the_windows_table(spark, layout):
+    feed, regions = f"{layout.root}/changes", {"A": "r", "B": "r"}
+
+    def fold(checkpoints):
+        run_window_stream(spark, silver_stream(spark, layout.silver), layout.silver, layout.windows, dimension_of(spark, regions), checkpoints, 5)
+
+    append_raw(spark, layout, 0, BATCH1)
+    clean(spark, layout)
+    fold(f"{layout.root}/checkpoints")
+    assert publish_window_changes(spark, layout.windows, feed) == [1]
+    regions["B"] = "other"
+    append_raw(spark, layout, 1, BATCH2)
+    clean(spark, layout)
+    fold(f"{layout.root}/checkpoints")
+    fold(f"{layout.root}/again")  # the same pings once more: another state with equal counts
+    assert publish_window_changes(spark, layout.windows, feed) == [2, 3]
+    assert publish_window_changes(spark, layout.windows, feed) == []
+    noon, eleven, midnight = T(2026, 11, 1, 12), T(2026, 11, 1, 11), T(2026, 11, 2)
+    changes = read_window_changes(spark, feed).drop("window_minutes").collect()
+    assert sorted(map(tuple, changes), key=str) == sorted([
+        (1, noon, "r", None, None, 2, 2), (2, noon, "r", 2, 2, 1, 1), (2, noon, "other", None, None, 1, 1),
+        (2, eleven, "r", None, None, 1, 1), (2, midnight, "unknown", None, None, 1, 1)], key=str)
