@@ -248,10 +248,6 @@ def test_promoted_field_is_filled_for_old_and_new_rows(spark, layout):
     assert tables.scan_batched_table(spark, layout.bronze, BRONZE_PINGS).count() == 2 * len(values)
 
 
-def dimension_of(spark, regions):
-    return lambda: spark.createDataFrame(list(regions.items()), "truck_id string, region string")
-
-
 def test_expired_pings_stay_away_and_windows_keep_them(spark, layout):
     def ping(truck, event, arrival):
         return truck, "41.85", "-87.65", event, f"f{arrival}", T(2026, 11, arrival, 12)
@@ -262,19 +258,19 @@ def test_expired_pings_stay_away_and_windows_keep_them(spark, layout):
     for day, rows in days.items():
         append_raw(spark, layout, day, rows)
         for _ in range(2):
-            run_with_retention(spark, layout, dimension_of(spark, {"A": "r", "B": "r"}), 5, dt.date(2026, 11, day))
+            run_with_retention(spark, layout, dimension_of(spark, A="r", B="r"), 5, dt.date(2026, 11, day))
     assert [(r.truck_id, r.event_ts) for r in read_silver(spark, layout.silver).collect()] == [("C", T(2026, 11, 2))]
     windows = {(r.window_start, r.region): (r.pings, r.trucks) for r in read_windows(spark, layout.windows).collect()}
     assert windows == {(T(2026, 11, 1, 12), "r"): (2, 2), (T(2026, 11, 2), "unknown"): (1, 1)}
     with pytest.raises(ValueError, match="divide a day"):
-        run_with_retention(spark, layout, dimension_of(spark, {"A": "r"}), 7, dt.date(2026, 11, 6))
+        run_with_retention(spark, layout, dimension_of(spark, A="r"), 7, dt.date(2026, 11, 6))
 
 
 def test_change_feed_gives_the_windows_table(spark, layout):
     feed, regions = f"{layout.root}/changes", {"A": "r", "B": "r"}
 
     def fold(checkpoints):
-        run_window_stream(spark, silver_stream(spark, layout.silver), layout.silver, layout.windows, dimension_of(spark, regions), checkpoints, 5)
+        run_window_stream(spark, silver_stream(spark, layout.silver), layout.silver, layout.windows, dimension_of(spark, **regions), checkpoints, 5)
 
     append_raw(spark, layout, 0, BATCH1)
     clean(spark, layout)
