@@ -6,199 +6,233 @@ than for one.
 
 Three predictions are mixed: the id that last followed the two ids before
 (order 2), the one that last followed the id before (order 1), and how often ids
-of each size have come in this block (order 0). Each of them has a weight, which
-grows with the chance that it gave to the ids so far. All figures come from sums,
-products and quotients, which every machine rounds in the same way.
+of about this size have come in this block (order 0). Each of them has a weight,
+which grows with the chance that it gave to the ids so far. All figures come from
+sums, products and quotients, which every machine rounds in the same way.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Ids are coded as the number of their bits, the four bits that follow the first one, and the rest.
 MAX_ID = (1 << 16) - 1
 _SLOTS = 1 << 11
 _CHANCE_BITS, _SHARE_BITS, _REST_BITS = 16, 15, 11
 _SURE = 15
-_TOP, _LOW = np.uint64(1 << 48), np.uint64(1 << 32)
-_16, _48 = np.uint64(16), np.uint64(48)
-#: Words of 16 bits that an id takes at most, and that end a block.
-_ID_WORDS, _END_WORDS = 4, 4
-#: Each symbol keeps this many places, however seldom it comes.
+#: How sure a guess is after it was wrong (first half) or right.
+_NEXT_SURE = np.array([s >> 1 for s in range(_SURE + 1)] + [min(s + 1, _SURE) for s in range(_SURE + 1)], dtype=np.int32)
+#: The least of 2**16 places for an expected id.
 _LEAST = 16
+_WORD, _LOW_BITS = np.uint64(32), np.uint64(31)
+_BELOW = np.uint64((1 << 31) - 1)
+#: Words of 32 bits that end a block.
+_END_WORDS = 2
 
-# Row s holds where the shares of 16 symbols would begin if nearly all of it belonged to s.
-_STEPS = np.arange(17)
-_AIMS = np.where(_STEPS[None, :] > np.arange(16)[:, None], (1 << _SHARE_BITS) - _LEAST * (16 - _STEPS), _LEAST * _STEPS).astype(np.int32)
+# Order 0 counts ids by bucket: those with equal length in bits and equal first five bits.
+_IDS = np.arange(MAX_ID + 1)
+_SPARE = np.maximum(np.frexp(_IDS.astype(np.float64))[1].astype(np.int64) - 5, 0)
+_BUCKET = 16 * _SPARE + (_IDS >> _SPARE)
+_BUCKETS = int(_BUCKET[-1]) + 1
+_FIRST = np.searchsorted(_BUCKET, np.arange(_BUCKETS))
+#: Of 2**11 places in a bucket, those that each of its ids has.
+_PLACES = (1 << _REST_BITS) >> _SPARE[_FIRST]
 
 
-class _Shares:
-    """For each block and context, how 16 symbols share a line of 2**15 places."""
+# In all tables below, the cells of all blocks for one context lie side by side: few contexts are frequent, and theirs stay in the processor's cache.
 
-    def __init__(self, blocks: int, contexts: int):
-        self.begin = np.tile((_STEPS << _SHARE_BITS - 4).astype(np.int32), (blocks * contexts, 1))
 
-    def learn(self, context: np.ndarray, begin: np.ndarray, symbol: np.ndarray) -> None:
-        self.begin[context] = begin + (_AIMS.take(symbol, axis=0) - begin >> 5)
+class _Buckets:
+    """Order 0: how the buckets share a line of 2**15 places, for each block."""
+
+    def __init__(self, blocks: int):
+        self.blocks = blocks
+        self.counts = np.full(_BUCKETS * blocks, 0.25, dtype=np.float32)
+
+    def share(self, step: int) -> None:
+        """Share the places anew by the counts, now and then: after 0, 8, 16 and 32 ids and then after every 64."""
+        if step % 64 and step not in (8, 16, 32):
+            return
+        sums = self.counts.reshape(_BUCKETS, -1).astype(np.float64)
+        for before, here in zip(sums, sums[1:]):  # a bucket of all blocks at a time, as they lie in memory
+            here += before
+        ends = np.zeros((_BUCKETS + 1, self.blocks), dtype=np.int32)
+        ends[1:] = sums * (((1 << _SHARE_BITS) - _BUCKETS) / sums[-1])
+        ends += np.arange(_BUCKETS + 1, dtype=np.int32)[:, None]
+        ends[-1] = 1 << _SHARE_BITS
+        self.ends = ends.ravel()
+
+    def find(self, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The bucket at a place of each block's line."""
+        at = rows
+        for step in (128, 64, 32, 16, 8, 4, 2, 1):  # what is past the last bucket counts as the end of a line
+            at = at + step * self.blocks * (self.ends.take(at + step * self.blocks, mode="clip") <= place)
+        return at // self.blocks
+
+    def places(self, rows: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a bucket begins, and how many places each of its ids has, out of 2**26. The bucket is counted."""
+        at = bucket * self.blocks + rows
+        self.counts[at] += 1
+        begin = self.ends[at].astype(np.int64)
+        return begin << _REST_BITS, (self.ends[at + self.blocks] - begin) * _PLACES[bucket]
 
 
 class _Model:
-    """What is known of the ids so far, for each of some blocks. The first of two rows is for order 2, the second for order 1."""
+    """Orders 1 and 2 and the weights, for each of some blocks. The first half of most arrays is for order 2, the second for order 1."""
 
     def __init__(self, blocks: int):
-        self.block = np.arange(2 * blocks).reshape(2, blocks)
+        self.blocks, self.both = blocks, np.arange(2 * blocks)
         self.followers = np.zeros(2 * blocks * _SLOTS, dtype=np.int32)  # 16 times the id, and how often it was right
-        self.hits = np.full(2 * blocks * (_SURE + 1), 0.5)
-        self.weights = np.full((3, blocks), 1 / 3)
-        self.sizes, self.tops = _Shares(blocks, 1), _Shares(blocks, 16)
+        self.hits = np.full(2 * blocks * (_SURE + 1), 0.5, dtype=np.float32)
+        self.weights = np.full(2 * blocks, 1 / 3, dtype=np.float32)  # the rest is the weight of order 0
+        self.bounds = np.zeros(4 * blocks, dtype=np.int64)
+        self.bounds[3 * blocks:] = 1 << _CHANCE_BITS
         self.before = self.last = np.zeros(blocks, dtype=np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids that the higher orders expect, and where their places in 2**16 end; what is left is for all other ids."""
-        context = np.stack([self.last * 40503 + self.before * 30011 >> 3, self.last]) % _SLOTS
-        self.slot = self.block * _SLOTS + context
-        entry = self.followers.take(self.slot)
+        n = self.blocks
+        self.slot = np.concatenate([self.last * 40503 + self.before * 30011 >> 3, self.last])
+        self.slot &= _SLOTS - 1
+        self.slot *= 2 * n
+        self.slot += self.both
+        entry = self.followers[self.slot]
         self.guess, self.sure = entry >> 4, entry & _SURE
-        self.hit = self.block * (_SURE + 1) + self.sure
-        self.chance = self.hits.take(self.hit)
-        share = (self.weights[:2] * self.chance * ((1 << _CHANCE_BITS) - 4 * _LEAST)).astype(np.int64)
-        a, b = self.guess
-        first = share[0] + share[1] * (a == b) + _LEAST
-        return a, b, first, share[0] + share[1] + 2 * _LEAST
+        self.hit = self.sure * (2 * n) + self.both
+        self.chance = self.hits[self.hit]
+        share = (self.weights * self.chance * ((1 << _CHANCE_BITS) - 4 * _LEAST)).astype(np.int64)
+        a, b = self.guess[:n], self.guess[n:]
+        first, second = self.bounds[n:2 * n], self.bounds[2 * n:3 * n]
+        np.add(share[:n], share[n:], out=second)
+        second += 2 * _LEAST
+        np.add(share[:n], share[n:] * (a == b), out=first)
+        first += _LEAST
+        return a, b, first, second
 
     def learn(self, ids: np.ndarray) -> None:
         """Go on by one id in each block."""
-        right = self.guess == ids
+        n = self.blocks
+        ids_twice = np.concatenate([ids, ids]).astype(np.int32)
+        right = self.guess == ids_twice
         self.hits[self.hit] = self.chance + (right - self.chance) * (1 / 32)
-        stay = right | (self.sure > 1)
-        sure = np.where(right, np.minimum(self.sure + 1, _SURE), self.sure >> 1)
-        self.followers[self.slot] = np.where(stay, self.guess, ids) << 4 | sure
+        sure = _NEXT_SURE[self.sure + (_SURE + 1) * right]
+        self.followers[self.slot] = np.where(right | (self.sure > 1), self.guess, ids_twice) << 4 | sure
         # An id that an order didn't expect had about the same chance under each of them.
-        self.weights[:2] *= np.where(right, self.chance + 0.25, 0.25 + (1 - self.chance) * (1 / 64))
-        self.weights[2] *= 0.25 + 1 / 64
-        self.weights *= 0.98 / (self.weights[0] + self.weights[1] + self.weights[2])
+        rest = (1 - self.weights[:n] - self.weights[n:]) * (0.25 + 1 / 64)
+        self.weights *= (right - np.float32(1 / 64)) * self.chance + (0.25 + 1 / 64)
+        scale = 0.98 / (rest + self.weights[:n] + self.weights[n:])
+        self.weights[:n] *= scale
+        self.weights[n:] *= scale
         self.weights += 0.02 / 3
         self.before, self.last = self.last, ids
 
 
-class _Line:
-    """The part of the number line that each block has come to: a range coder of 64 bits without carries."""
+class _Writer:
+    """The part of the number line that each block has come to: 63 bits, and one for a carry to the word before."""
 
-    def __init__(self, words: np.ndarray):
-        self.words, self.used = words, np.zeros(len(words), dtype=np.int64)
-        self.low = np.zeros(len(words), dtype=np.uint64)
-        self.size = np.full(len(words), 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
+    def __init__(self, blocks: int, length: int):
+        self.width = 2 * length + _END_WORDS
+        self.words = np.zeros(blocks * self.width, dtype=np.uint64)
+        self.next = np.arange(blocks) * self.width
+        self.low = np.zeros(blocks, dtype=np.uint64)
+        self.size = np.full(blocks, (1 << 63) - 1, dtype=np.uint64)
 
-    def narrow(self, rows, begin: np.ndarray, end: np.ndarray, bits: int) -> None:
-        """Go on in the places from ``begin`` to ``end`` out of 2**bits."""
+    def narrow(self, rows, begin: np.ndarray, places: np.ndarray, bits: int) -> None:
+        """Go on in some places, from ``begin``, out of 2**bits."""
         unit = self.size[rows] >> np.uint64(bits)
-        self.low[rows] += unit * begin.astype(np.uint64)
-        self.size[rows] = unit * (end - begin).astype(np.uint64)
-
-    def shift(self) -> None:
-        """Move on by 16 bits where the highest ones are settled, until each block has room for more."""
-        rows = np.flatnonzero(self.size < _TOP)
-        while len(rows):
-            low, size = self.low.take(rows), self.size.take(rows)
-            settled = (low ^ (low + size)) < _TOP
-            go = settled | (size < _LOW)
-            rows, low, size = rows[go], low[go], np.where(settled, size, -low & (_LOW - np.uint64(1)))[go]
-            self._pass(rows, low)
-            self.low[rows], self.size[rows] = low << _16, size << _16
-            self.used[rows] += 1
-
-
-class _Writer(_Line):
-    def _pass(self, rows: np.ndarray, low: np.ndarray) -> None:
-        self.words[rows, self.used[rows]] = low >> _48
+        self.low[rows] += unit * begin.view(np.uint64)
+        self.size[rows] = unit * places.view(np.uint64)
+        short = np.flatnonzero(self.size <= _BELOW)
+        self._pass(short)
+        self.size[short] <<= _WORD
+
+    def _pass(self, rows: np.ndarray) -> None:
+        low, at = self.low[rows], self.next[rows]
+        self.words[at] = low >> _LOW_BITS
+        self.low[rows] = (low & _BELOW) << _WORD
+        self.next[rows] = at + 1
 
     def finish(self) -> list[bytes]:
         rows = np.arange(len(self.low))
         for _ in range(_END_WORDS):
-            self._pass(rows, self.low)
-            self.low <<= _16
-            self.used += 1
-        return [self.words[i, :n].tobytes() for i, n in enumerate(self.used.tolist())]
-
-
-class _Reader(_Line):
-    def __init__(self, words: np.ndarray):
-        super().__init__(words)
-        self.code = np.zeros(len(words), dtype=np.uint64)
-        for _ in range(_END_WORDS):
-            self._pass(np.arange(len(words)), self.low)
-            self.used += 1
-
-    def _pass(self, rows: np.ndarray, low: np.ndarray) -> None:
-        self.code[rows] = self.code[rows] << _16 | self.words[rows, self.used[rows]]
+            self._pass(rows)
+        used = self.next - rows * self.width
+        words = self.words.reshape(len(rows), self.width)[:, :used.max()]
+        while (carry := words >> _WORD).any():
+            words &= np.uint64(0xFFFFFFFF)
+            words[:, :-1] += carry[:, 1:]
+        return [row[:n].astype("<u4").tobytes() for row, n in zip(words, used.tolist())]
+
+
+class _Reader:
+    """What a code lies above the writer's ``low``, with one bit more than ``size`` has."""
+
+    def __init__(self, codes: list[bytes]):
+        width = max(_END_WORDS, *(len(c) // 4 for c in codes))
+        self.words = np.zeros((len(codes), width), dtype=np.uint64)
+        for row, code in zip(self.words, codes):
+            row[:len(code) // 4] = np.frombuffer(code, dtype="<u4", count=len(code) // 4)
+        self.code = self.words[:, 0] << _WORD | self.words[:, 1]
+        self.words, self.next = self.words.ravel(), np.arange(len(codes)) * width + _END_WORDS
+        self.size = np.full(len(codes), (1 << 63) - 1, dtype=np.uint64)
 
     def place(self, rows, bits: int) -> np.ndarray:
         """The place out of 2**bits in which the code lies; a damaged code may name none, and gets the last one."""
-        found = (self.code[rows] - self.low[rows]) // (self.size[rows] >> np.uint64(bits))
-        return np.minimum(found, np.uint64((1 << bits) - 1)).astype(np.int64)
+        found = self.code[rows] // (self.size[rows] >> np.uint64(bits)) >> np.uint64(1)
+        return np.minimum(found, np.uint64((1 << bits) - 1)).view(np.int64)
+
+    def narrow(self, rows, begin: np.ndarray, places: np.ndarray, bits: int) -> None:
+        unit = self.size[rows] >> np.uint64(bits)
+        self.code[rows] -= unit * begin.view(np.uint64) << np.uint64(1)
+        self.size[rows] = unit * places.view(np.uint64)
+        short = np.flatnonzero(self.size <= _BELOW)
+        at = self.next[short]
+        self.code[short] = self.code[short] << _WORD | self.words.take(at, mode="clip")
+        self.next[short] = at + 1
+        self.size[short] <<= _WORD
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
     """Code each row of ``ids``, unsigned integers up to ``MAX_ID``, on its own."""
     blocks, length = ids.shape
-    line, model = _Writer(np.zeros((blocks, _ID_WORDS * length + _END_WORDS), dtype="<u2")), _Model(blocks)
-    for t in range(length):
-        now = ids[:, t].astype(np.int64)
-        a, b, first, second = model.predict()
-        is_a, is_b = now == a, now == b
-        line.narrow(slice(None), np.where(is_a, 0, np.where(is_b, first, second)),
-                    np.where(is_a, first, np.where(is_b, second, 1 << _CHANCE_BITS)), _CHANCE_BITS)
-        line.shift()
-        rows = np.flatnonzero(~(is_a | is_b))
-        if len(rows):
-            other = now[rows]
-            size = np.maximum(np.frexp(other.astype(np.float64))[1] - 1, 0).astype(np.int64)
-            spare = np.maximum(size - 4, 0)
-            rest = other - (1 << size) * (size > 0)
-            for shares, context, symbol in ((model.sizes, rows, size), (model.tops, rows * 16 + size, rest >> spare)):
-                begin, at = shares.begin.take(context, axis=0), np.arange(len(rows))
-                line.narrow(rows, begin[at, symbol], begin[at, symbol + 1], _SHARE_BITS)
-                shares.learn(context, begin, symbol)
-            line.shift()
-            low, width = (rest & (1 << spare) - 1) << _REST_BITS - spare, 1 << _REST_BITS - spare
-            line.narrow(rows, low, low + width, _REST_BITS)
+    line, model, buckets, every = _Writer(blocks, length), _Model(blocks), _Buckets(blocks), np.arange(blocks)
+    for step, now in enumerate(np.ascontiguousarray(ids.T)):
+        now = now.astype(np.int64)
+        buckets.share(step)
+        a, b, _, _ = model.predict()
+        not_a = now != a
+        other = not_a & (now != b)
+        at = (not_a.astype(np.int64) + other) * blocks + every
+        begin = model.bounds[at]
+        line.narrow(slice(None), begin, model.bounds[at + blocks] - begin, _CHANCE_BITS)
+        rows = np.flatnonzero(other)
+        bucket = _BUCKET[now[rows]]
+        begin, places = buckets.places(rows, bucket)
+        line.narrow(rows, begin + (now[rows] - _FIRST[bucket]) * places, places, _SHARE_BITS + _REST_BITS)
         model.learn(now)
     return line.finish()
 
 
 def decode_blocks(codes: list[bytes], length: int) -> np.ndarray:
     """The ids of blocks that :func:`encode_blocks` has coded, ``length`` each. A damaged code gives other ids."""
-    words = np.zeros((len(codes), _ID_WORDS * length + 2 * _END_WORDS), dtype="<u2")
-    for i, code in enumerate(codes):
-        part = np.frombuffer(code, dtype="<u2", count=min(len(code) // 2, words.shape[1]))
-        words[i, :len(part)] = part
-    line, model = _Reader(words), _Model(len(codes))
-    out = np.zeros((len(codes), length), dtype=np.uint32)
-    for t in range(length):
-        a, b, first, second = model.predict()
+    blocks = len(codes)
+    line, model, buckets, every = _Reader(codes), _Model(blocks), _Buckets(blocks), np.arange(blocks)
+    out = np.zeros((length, blocks), dtype=np.uint32)
+    for step in range(length):
+        buckets.share(step)
+        _, _, first, second = model.predict()
         place = line.place(slice(None), _CHANCE_BITS)
-        is_a, is_b = place < first, place < second
-        line.narrow(slice(None), np.where(is_a, 0, np.where(is_b, first, second)),
-                    np.where(is_a, first, np.where(is_b, second, 1 << _CHANCE_BITS)), _CHANCE_BITS)
-        line.shift()
-        now = np.where(is_a, a, b)
-        rows = np.flatnonzero(~is_b)
-        if len(rows):
-            symbols, context = [], rows
-            for shares in (model.sizes, model.tops):
-                begin, at = shares.begin.take(context, axis=0), np.arange(len(rows))
-                symbol = (begin[:, 1:] <= line.place(rows, _SHARE_BITS)[:, None]).sum(axis=1).clip(max=15)
-                line.narrow(rows, begin[at, symbol], begin[at, symbol + 1], _SHARE_BITS)
-                shares.learn(context, begin, symbol)
-                symbols.append(symbol)
-                context = rows * 16 + symbol
-            line.shift()
-            size, top = symbols
-            spare = np.maximum(size - 4, 0)
-            rest = line.place(rows, _REST_BITS) >> _REST_BITS - spare
-            low = rest << _REST_BITS - spare
-            line.narrow(rows, low, low + (1 << _REST_BITS - spare), _REST_BITS)
-            now[rows] = (1 << size) * (size > 0) + (top << spare) + rest
+        other = place >= second
+        at = ((place >= first).astype(np.int64) + other) * blocks + every
+        begin = model.bounds[at]
+        line.narrow(slice(None), begin, model.bounds[at + blocks] - begin, _CHANCE_BITS)
+        now = model.guess.take(at, mode="clip").astype(np.int64)
+        rows = np.flatnonzero(other)
+        place = line.place(rows, _SHARE_BITS + _REST_BITS)
+        bucket = buckets.find(rows, place >> _REST_BITS)
+        begin, places = buckets.places(rows, bucket)
+        rest = (place - begin) // places
+        line.narrow(rows, begin + rest * places, places, _SHARE_BITS + _REST_BITS)
+        now[rows] = _FIRST[bucket] + rest
         model.learn(now)
-        out[:, t] = now
-    return out
+        out[step] = now
+    return np.ascontiguousarray(out.T)
