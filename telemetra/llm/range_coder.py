@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 
 MAX_ID = (1 << 16) - 1
-_SLOTS = 1 << 11
+_SLOTS = 1 << 10
 _CHANCE_BITS, _SHARE_BITS, _REST_BITS = 16, 15, 11
 _SURE = 15
 #: How sure a guess is after it was wrong (first half) or right.

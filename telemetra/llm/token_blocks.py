@@ -20,8 +20,8 @@ from telemetra.llm.range_coder import MAX_ID, decode_blocks, encode_blocks
 from telemetra.operators.joins import broadcast_if_small
 
 _ROWS = "part int, turn int, doc_ids array<long>, lengths array<long>, n_tokens long, codes array<binary>, sums array<long>"
-#: Tokens of a block, and blocks of a row; more blocks at once are faster and take more memory, about 100 KB each.
-BLOCK_TOKENS, ROW_BLOCKS = 4096, 2048
+#: Tokens of a block, and blocks of a row. Blocks half as long take 1% more room, and a quarter less time as more are coded at once.
+BLOCK_TOKENS, ROW_BLOCKS = 2048, 4096
 
 
 def _blocks(ids: np.ndarray) -> np.ndarray:
