@@ -288,3 +288,19 @@ def test_change_feed_gives_the_windows_table(spark, layout):
     assert sorted(map(tuple, changes), key=str) == sorted([
         (1, noon, "r", None, None, 2, 2), (2, noon, "r", 2, 2, 1, 1), (2, noon, "other", None, None, 1, 1),
         (2, eleven, "r", None, None, 1, 1), (2, midnight, "unknown", None, None, 1, 1)], key=str)
+
+
+def test_many_batches_share_files_and_are_replaced_one_by_one(spark):
+    path = new_work_dir(spark, "many_batches")
+    schema = "name string, value long"
+
+    def write(batches, value):
+        rows = spark.range(batches.start, batches.stop).select(F.lit("x").alias("name"), F.lit(value).cast("long").alias("value"), F.col("id").alias("batch_id"))
+        tables.append_batches_once(rows, path, "test")
+
+    write(range(0, 300), 1)
+    assert len(tables.fs.folders_like(spark, f"{path}/*/data/*/*/*.parquet")) < 20
+    write(range(0, 300), 1)
+    write(range(290, 310), 2)
+    stored = tables.scan_batches(spark, path, spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, stored.groupBy("value").count().collect())) == [(1, 290), (2, 20)]
