@@ -94,30 +94,21 @@ def region_window_counts_multi(pings: DataFrame, dim: DataFrame, sizes: Sequence
                                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Counts for several window sizes in one pass over the pings.
 
-    When every size divides the largest, pings are combined once per (finest
-    window, truck) and coarser sizes are rolled up from that; otherwise each
-    size is counted from the pings. The region lookup is shared.
+    When every size is a multiple of the smallest, pings are combined once per
+    (finest window, truck) and coarser sizes are rolled up from that; otherwise
+    each size is counted from the pings. Each size is grouped by itself, so a
+    task holds the trucks of one size at a time, not of all.
     """
     sizes = sorted(set(int(s) for s in sizes))
     finest = sizes[0]
     if all(s % finest == 0 for s in sizes):
-        base = _per_truck_window(pings, finest, ts).withColumnRenamed("window_start", "_fine_start")
-        located = region_lookup(base, dim, max_broadcast_rows=max_broadcast_rows)
-        # One row per (size, window, truck) with that window's pings.
-        per_size = located.select(
-            F.explode(F.array(*[
-                F.struct(F.lit(s).alias("m"), window_start("_fine_start", s).alias("window_start"))
-                for s in sizes])).alias("w"),
-            "truck_id", "region", "pings")
-        per_truck = per_size.groupBy("w.m", "w.window_start", "truck_id", "region").agg(
-            F.sum("pings").alias("pings"))
-        per_region = per_truck.groupBy("m", "window_start", "region").agg(
-            F.sum("pings").alias("pings"), F.count(F.lit(1)).alias("trucks"))
-        return per_region.select(
-            F.col("m").cast("int").alias("window_minutes"), "window_start",
-            F.timestamp_micros(F.unix_micros("window_start") + F.col("m").cast("bigint") * F.lit(60_000_000)).alias("window_end"),
-            "region", "pings", "trucks")
-    parts = [region_window_counts(pings, dim, s, ts, max_broadcast_rows) for s in sizes]
+        base = _per_truck_window(pings, finest, ts)
+        parts = [count_truck_windows(base, dim, finest, max_broadcast_rows)]
+        for s in sizes[1:]:
+            coarser = base.groupBy(window_start("window_start", s).alias("window_start"), "truck_id").agg(F.sum("pings").alias("pings"))
+            parts.append(count_truck_windows(coarser, dim, s, max_broadcast_rows))
+    else:
+        parts = [region_window_counts(pings, dim, s, ts, max_broadcast_rows) for s in sizes]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

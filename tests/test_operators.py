@@ -104,6 +104,18 @@ def test_region_windows_boundaries_unknown_and_distinct(spark):
         assert sorted(map(tuple, multi.where(F.col("window_minutes") == m).collect())) == sorted(map(tuple, one))
 
 
+def test_several_window_sizes_are_each_grouped_by_themselves(spark):
+    start = dt.datetime(2026, 11, 1, 12)
+    rows = [(truck, start + dt.timedelta(minutes=m)) for truck, minutes in (("A", (0, 1, 7, 59)), ("B", (7, 60)), ("C", (12,))) for m in minutes]
+    pings = spark.createDataFrame(rows, "truck_id string, event_ts timestamp")
+    dim = spark.createDataFrame([("A", "North"), ("B", "North")], "truck_id string, region string")
+    counts = region_window_counts_multi(pings, dim, [5, 10, 60])
+    alone = region_window_counts(pings, dim, 5).union(region_window_counts(pings, dim, 10)).union(region_window_counts(pings, dim, 60))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, alone.collect()))
+    # A row for each size would make a task hold the trucks of all sizes at once.
+    assert "explode" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scd2_and_asof(spark):
     at = F.lit(T(2026, 11, 2))
     dim = spark.createDataFrame([("A", "r1", T(2026, 1, 1)), ("B", "r1", T(2026, 1, 1)), ("C", "r1", T(2026, 1, 1))],
