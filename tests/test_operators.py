@@ -116,6 +116,15 @@ def test_several_window_sizes_are_each_grouped_by_themselves(spark):
     assert "explode" not in counts._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_window_reconciliation_groups_each_size_by_itself(spark):
+    start = dt.datetime(2026, 11, 1, 12)
+    pings = spark.createDataFrame([("A", start), ("A", start + dt.timedelta(minutes=7)), ("B", start)], "truck_id string, event_ts timestamp")
+    dim = spark.createDataFrame([("A", "North")], "truck_id string, region string")
+    found = reports.window_reconciliation(region_window_counts_multi(pings, dim, [5, 10, 60]), pings)
+    assert sorted(map(tuple, found.collect())) == [(5, 3, 3, 3), (10, 2, 3, 3), (60, 2, 3, 3)]
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scd2_and_asof(spark):
     at = F.lit(T(2026, 11, 2))
     dim = spark.createDataFrame([("A", "r1", T(2026, 1, 1)), ("B", "r1", T(2026, 1, 1)), ("C", "r1", T(2026, 1, 1))],
