@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from telemetra.schemas import BRONZE_PINGS
 from telemetra.session import new_work_dir
 from telemetra.sources import tables
+from telemetra.sources.landing import ingest_landed
 from telemetra.sources.promotion import promote_field, read_raw, with_promoted
 from telemetra.streaming.clean import read_quarantine, read_silver, redrive_quarantine, run_clean_stream, silver_stream
 from telemetra.streaming.history import read_position_log, read_silence_alerts, run_position_log, run_silence_alerts
@@ -304,3 +305,17 @@ def test_many_batches_share_files_and_are_replaced_one_by_one(spark):
     write(range(290, 310), 2)
     stored = tables.scan_batches(spark, path, spark.createDataFrame([], schema).schema)
     assert sorted(map(tuple, stored.groupBy("value").count().collect())) == [(1, 290), (2, 20)]
+
+
+def test_many_landed_folders_are_listed_in_few_tasks(spark):
+    layout, files, group = FleetLayout(new_work_dir(spark, "many_folders")), 100, "many landed folders"
+    lines = spark.range(files).select(F.format_string('{"truck_id": "T%d"}', "id").alias("line"), "id").repartition(2)
+    lines.write.partitionBy("id").text(layout.landing)
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        assert ingest_landed(spark, layout.landing, layout.bronze, layout.checkpoint("bronze")) == files
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
