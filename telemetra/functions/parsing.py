@@ -18,7 +18,8 @@ NUMBER_TEXT = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)$"
 # ISO-8601 date-time: date, 'T' or a space, hh:mm:ss with optional fraction,
 # then 'Z', a +hh:mm or -hh:mm offset, or nothing (meaning UTC).
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_SECONDS_END = 19  # length of a date-time to the second
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_coordinate(text: Column | str) -> Column:
     """Text to DOUBLE after trimming white space; anything else gives NULL."""
-    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    trimmed = F.btrim(_col(text), F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(NUMBER_TEXT), trimmed.try_cast("double"))
 
 
@@ -38,5 +39,8 @@ def parse_event_time(text: Column | str) -> Column:
     Impossible dates and times (30 February, hour 24) give NULL.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Searching each text for its zone by a pattern would take longer than all the rest.
+    rest = F.substr(t, F.lit(_SECONDS_END + 1))
+    has_zone = rest.contains("Z") | rest.contains("+") | rest.contains("-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))

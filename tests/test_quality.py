@@ -133,3 +133,15 @@ def test_landed_lines_keep_their_own_text(spark):
     lines = spark.createDataFrame([(x,) for x in [*broken, *good]], "line string")
     got = {r.line: (r.latitude, r._rescued_data) for r in lines.select("line", *parse_ping_line("line")).collect()}
     assert got == {x: (None, x) for x in broken} | good
+
+
+def test_each_text_is_trimmed_and_its_zone_found_without_a_search(spark):
+    want = {  # odd spellings made up for the test
+        "2026-11-05T10:00:00": 1, "2026-11-05 10:00:00.25": 1, "2026-11-05T10:00:00Z": 1, "2026-11-05T12:00:00.000001+02:00": 1,
+        "2026-11-05T10:00:00.123456-05:00": 1, "2026-11-05T10:00:00.Z": 0, "2026-11-05T10:00:00+2": 0, "2026-11-05": 0, "": 0}
+    times = spark.createDataFrame([(t,) for t in want], "t string").select("t", parse_event_time("t").isNotNull().cast("int").alias("ok"))
+    assert {r.t: r.ok for r in times.collect()} == want
+    numbers = spark.createDataFrame([(" \t41.5\r\n",), ("\x0b-7\f",), ("4 1",), ("\u00a05",), (" ",)], "n string").select(parse_coordinate("n").alias("n"))
+    assert [r.n for r in numbers.collect()] == [41.5, -7.0, None, None, None]
+    plan = numbers._jdf.queryExecution().optimizedPlan().toString() + times._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and plan.count("RLIKE") <= 2
